@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Strict JSON: no single-quoted strings; malformed input yields NULLs, not errors.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _LONG_LIMIT = 2.0**63
 
@@ -53,7 +56,7 @@ def json_struct(text: Column, schema: T.StructType) -> Column:
     parse_schema = T.StructType(
         [T.StructField(f.name, _parse_type(f.dataType), True) for f in schema.fields]
     )
-    parsed = F.from_json(text, parse_schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(text, parse_schema, JSON_OPTIONS)
     return F.struct(*[
         _narrow(parsed.getField(f.name), f.dataType).alias(f.name) for f in schema.fields
     ])
@@ -65,8 +68,7 @@ def is_json_object(text: Column) -> Column:
     ``schema_of_json``-free check: a ``map<string,string>`` parse succeeds
     for any object and yields NULL for malformed text or non-objects.
     """
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()),
-                       {"mode": "PERMISSIVE"}).isNotNull()
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS).isNotNull()
 
 
 def decode_messages(df: DataFrame, schema: T.StructType, keep: list[str] | tuple[str, ...] = (),
