@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tarmac.schemas import STATUS_TEXTS
 
-_CORRECT = F.col("status") == F.col("prediction")
+
+
+def _correct():
+    return F.col("status") == F.col("prediction")
 
 
 def misclassified(df: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def misclassified(df: DataFrame) -> DataFrame:
 
 def correctly_classified(df: DataFrame, status: int | None = None) -> DataFrame:
     """Rows predicted right, optionally only those of one class."""
-    cond = _CORRECT if status is None else _CORRECT & (F.col("status") == F.lit(status))
+    cond = _correct() if status is None else _correct() & (F.col("status") == F.lit(status))
     return df.filter(cond)
 
 
@@ -44,7 +47,7 @@ def split_summary(flagged: DataFrame, flag: str = "is_train") -> DataFrame:
 def accuracy(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """``rows``, ``correct`` and ``accuracy`` (NULL for no rows), overall or per group."""
     aggs = [F.count(F.lit(1)).cast("long").alias("rows"),
-            F.count_if(_CORRECT).cast("long").alias("correct")]
+            F.count_if(_correct()).cast("long").alias("correct")]
     out = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows")))
 
@@ -57,7 +60,7 @@ def split_accuracy(flagged: DataFrame, flag: str = "is_train") -> DataFrame:
     """
     per = flagged.groupBy(F.when(F.col(flag), "train").otherwise("test").alias("split")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(_CORRECT).cast("long").alias("correct"),
+        F.count_if(_correct()).cast("long").alias("correct"),
     )
     spark = flagged.sparkSession
     names = spark.createDataFrame([("train",), ("test",)], "split string")
@@ -94,7 +97,7 @@ def class_metrics(df: DataFrame, n_classes: int = len(STATUS_TEXTS)) -> DataFram
         aggs += [
             F.count_if(F.col("status") == k).cast("long").alias(f"s{k}"),
             F.count_if(F.col("prediction") == float(k)).cast("long").alias(f"p{k}"),
-            F.count_if((F.col("status") == k) & _CORRECT).cast("long").alias(f"c{k}"),
+            F.count_if((F.col("status") == k) & _correct()).cast("long").alias(f"c{k}"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[

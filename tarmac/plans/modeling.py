@@ -21,6 +21,7 @@ from tarmac.functions.status import LATE_POSITIVE_SIGN, REFERENCE_SIGN
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators.profile import null_profile
+from tarmac.operators.prepare import training_table, with_split
 from tarmac.plans.reports import LABELLED_FLIGHTS_SQL, cleaned_flights
 from tarmac.schemas import CATEGORY_COLUMNS, SCHEDULE_FIELDS, SCHEDULE_SCHEMA, SOURCE_ROW, STATUS_TEXTS
 from tarmac.sources.tables import FLIGHT_RECORDS, flights, table_path
@@ -67,7 +68,7 @@ def scored_cleaned(spark: SparkSession, root: str, model: PipelineModel | None =
     return model.transform(cleaned).select(*_SCHEDULE_AND_KEY, "status", "is_train", "prediction")
 
 
-def _training_report(scored: DataFrame, class_detail: bool = False) -> DataFrame:
+def training_report(scored: DataFrame, class_detail: bool = False) -> DataFrame:
     """One aggregation pass: split sizes, training share, test and overall
     accuracy and, with ``class_detail``, the test split's majority-class share
     and the number of distinct classes predicted on it."""
@@ -99,16 +100,36 @@ def _training_report(scored: DataFrame, class_detail: bool = False) -> DataFrame
     return agg.select(*cols)
 
 
-def _train_and_save(spark: SparkSession, root: str, params: M.ModelParams, delay_sign: int,
-                    profile_path: str | None) -> tuple[PipelineModel, DataFrame]:
-    raw = flights(spark, root)
-    null_profile(raw).write.mode("overwrite").parquet(profile_path or work_dir(spark, "null-profile"))
-    cleaned = cleaned_flights(spark, root, delay_sign)
+def train_status_model(flights_df: DataFrame, path: str, params: M.ModelParams = M.ModelParams(),
+                       delay_sign: int = REFERENCE_SIGN, split_key: str | None = SOURCE_ROW,
+                       seed: int = 42, train_fraction: float = 0.8,
+                       profile_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """The training job over any flight frame: profile NULLs before cleaning,
+    label, clean, split, fit on the training rows, save to ``path``.
+
+    With ``split_key`` the split is the repeatable hash of that column; with
+    None every row trains independently with probability ``train_fraction``.
+    Returns the model and the cleaned rows flagged with ``is_train``.
+    """
+    spark = flights_df.sparkSession
+    null_profile(flights_df).write.mode("overwrite").parquet(profile_path or work_dir(spark, "null-profile"))
+    keep = [split_key] if split_key else []
+    cleaned = training_table(flights_df, delay_sign, keep=keep)
+    if split_key:
+        cleaned = with_split(cleaned, split_key, seed, train_fraction)
+    else:
+        cleaned = cleaned.withColumn("is_train", F.rand(seed) < F.lit(train_fraction))
     model = fit_on_training_split(cleaned, params)
-    M.save_model(model, model_path(spark, root, params, delay_sign))
+    M.save_model(model, path)
     return model, cleaned
 
 
+def _train_and_save(spark: SparkSession, root: str, params: M.ModelParams, delay_sign: int,
+                    profile_path: str | None) -> tuple[PipelineModel, DataFrame]:
+    return train_status_model(flights(spark, root), model_path(spark, root, params, delay_sign),
+                              params, delay_sign, profile_path=profile_path)
+
+
 def train_delay_model(spark: SparkSession, root: str, params: M.ModelParams = M.ModelParams(),
                       delay_sign: int = REFERENCE_SIGN, profile_path: str | None = None) -> DataFrame:
     """Train, save and evaluate the status model on the flight table.
@@ -118,7 +139,7 @@ def train_delay_model(spark: SparkSession, root: str, params: M.ModelParams = M.
     an earlier one), then report split sizes and both accuracies.
     """
     model, cleaned = _train_and_save(spark, root, params, delay_sign, profile_path)
-    return _training_report(model.transform(cleaned))
+    return training_report(model.transform(cleaned))
 
 
 def train_delay_model_late_positive(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +147,7 @@ def train_delay_model_late_positive(spark: SparkSession, root: str) -> DataFrame
     more than the majority class, with the majority share and the number of
     distinct predicted classes on the test split for comparison."""
     model, cleaned = _train_and_save(spark, root, M.LIGHT_L2, LATE_POSITIVE_SIGN, None)
-    return _training_report(model.transform(cleaned), class_detail=True)
+    return training_report(model.transform(cleaned), class_detail=True)
 
 
 # ------------------------------------------------------------- dictionaries
