@@ -7,13 +7,12 @@ partial aggregate and never collects rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schemas import STATUS_TEXTS
 
 
-
 def _correct():
     return F.col("status") == F.col("prediction")
 
@@ -53,37 +52,33 @@ def accuracy(df: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def split_accuracy(flagged: DataFrame, flag: str = "is_train") -> DataFrame:
-    """Accuracy on the training split, the test split and all rows, from one scan.
-
-    The per-split counts come from one grouped pass; the ``all`` row is
-    their sum, so the three always agree.
-    """
-    per = flagged.groupBy(F.when(F.col(flag), "train").otherwise("test").alias("split")).agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(_correct()).cast("long").alias("correct"),
+    """Accuracy on the training split, the test split and all rows, from one
+    aggregation pass; the ``all`` row is the sum of the two splits."""
+    tr, ok = F.col(flag), _correct()
+    wide = flagged.agg(
+        F.count_if(tr).cast("long").alias("tr"), F.count_if(~tr).cast("long").alias("te"),
+        F.count_if(tr & ok).cast("long").alias("trc"), F.count_if(~tr & ok).cast("long").alias("tec"))
+    rows = F.array(
+        F.struct(F.lit("train").alias("split"), F.col("tr").alias("rows"), F.col("trc").alias("correct")),
+        F.struct(F.lit("test").alias("split"), F.col("te").alias("rows"), F.col("tec").alias("correct")),
+        F.struct(F.lit("all").alias("split"), (F.col("tr") + F.col("te")).alias("rows"),
+                 (F.col("trc") + F.col("tec")).alias("correct")),
     )
-    spark = flagged.sparkSession
-    names = spark.createDataFrame([("train",), ("test",)], "split string")
-    per = names.join(per, "split", "left").na.fill(0, ["rows", "correct"])
-    total = per.agg(F.lit("all").alias("split"), F.sum("rows").cast("long").alias("rows"),
-                    F.sum("correct").cast("long").alias("correct"))
-    both = per.unionByName(total)
-    return both.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows")))
-
-
-def _classes(spark: SparkSession, n: int = len(STATUS_TEXTS)) -> DataFrame:
-    return spark.range(n).select(F.col("id").cast("int").alias("status"))
+    out = wide.select(F.inline(rows))
+    return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows")))
 
 
 def confusion_matrix(df: DataFrame, n_classes: int = len(STATUS_TEXTS)) -> DataFrame:
-    """Counts for every (status, prediction) pair of ``n_classes`` classes, 0 when absent."""
-    spark = df.sparkSession
-    counts = df.groupBy("status", "prediction").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    grid = spark.range(n_classes * n_classes).select(
-        (F.col("id") / n_classes).cast("int").alias("status"),
-        (F.col("id") % n_classes).cast("double").alias("prediction"))
-    return (grid.join(F.broadcast(counts), ["status", "prediction"], "left")
-            .select("status", "prediction", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+    """Counts for every (status, prediction) pair of ``n_classes`` classes, 0
+    when absent: one pass of conditional counts, unpivoted to one row per pair."""
+    pairs = [(k, j) for k in range(n_classes) for j in range(n_classes)]
+    wide = df.agg(*[
+        F.count_if((F.col("status") == k) & (F.col("prediction") == float(j))).cast("long").alias(f"c{k}_{j}")
+        for k, j in pairs])
+    rows = F.array(*[
+        F.struct(F.lit(k).alias("status"), F.lit(float(j)).alias("prediction"), F.col(f"c{k}_{j}").alias("rows"))
+        for k, j in pairs])
+    return wide.select(F.inline(rows))
 
 
 def class_metrics(df: DataFrame, n_classes: int = len(STATUS_TEXTS)) -> DataFrame:

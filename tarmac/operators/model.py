@@ -124,6 +124,13 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,
     return scored
 
 
+def decode_prediction(df: DataFrame, col: str = "prediction", keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns, the schedule, the numeric prediction and its display
+    text ``predict``; a value outside 0..3 decodes to NULL."""
+    return df.select(*(keep or []), *SCHEDULE_FIELDS, F.col(col),
+                     status_text_expr(col).alias("predict"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save, replacing any model already at ``path``."""
     model.write().overwrite().save(path)
