@@ -32,25 +32,36 @@ def _finite(name: str) -> Column:
 
 def _reaches(name: str, delay_sign: int, threshold: float) -> Column:
     c = _finite(name)
-    return c * F.lit(delay_sign) >= F.lit(threshold)
+    return c <= F.lit(-threshold) if delay_sign < 0 else c >= F.lit(threshold)
 
 
-def status_expr(delay_sign: int = REFERENCE_SIGN, minor: float = 15, major: float = 60,
-                arr: str = "arrdelay", dep: str = "depdelay") -> Column:
-    """Integer status 0..3 of a flight row."""
+def _status_case(values: list, delay_sign: int, minor: float, major: float,
+                 arr: str, dep: str) -> Column:
+    """One CASE over the rules, yielding ``values[k]`` for status k."""
     if delay_sign not in (-1, 1):
         raise ValueError("delay_sign must be -1 or +1")
     either_major = _reaches(arr, delay_sign, major) | _reaches(dep, delay_sign, major)
     either_minor = _reaches(arr, delay_sign, minor) | _reaches(dep, delay_sign, minor)
     return (
-        F.when((F.col("cancelled") == 1) | (F.col("diverted") == 1), F.lit(3))
-        .when(either_major, F.lit(2))
-        .when(either_minor, F.lit(1))
-        .otherwise(F.lit(0))
-        .cast("int")
+        F.when((F.col("cancelled") == 1) | (F.col("diverted") == 1), F.lit(values[3]))
+        .when(either_major, F.lit(values[2]))
+        .when(either_minor, F.lit(values[1]))
+        .otherwise(F.lit(values[0]))
     )
 
 
+def status_expr(delay_sign: int = REFERENCE_SIGN, minor: float = 15, major: float = 60,
+                arr: str = "arrdelay", dep: str = "depdelay") -> Column:
+    """Integer status 0..3 of a flight row."""
+    return _status_case([0, 1, 2, 3], delay_sign, minor, major, arr, dep).cast("int")
+
+
+def status_label_text_expr(delay_sign: int = REFERENCE_SIGN, minor: float = 15, major: float = 60,
+                           arr: str = "arrdelay", dep: str = "depdelay") -> Column:
+    """Display text of a flight row's status, computed by the same single CASE."""
+    return _status_case(list(STATUS_TEXTS), delay_sign, minor, major, arr, dep)
+
+
 def status_text_expr(code: Column | str) -> Column:
     """Display text of a status or prediction 0..3; any other value gives NULL."""
     c = F.col(code) if isinstance(code, str) else code

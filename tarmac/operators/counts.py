@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.status import LATE_POSITIVE_SIGN, status_expr, status_text_expr
+from tarmac.functions.status import LATE_POSITIVE_SIGN, status_label_text_expr
 from tarmac.schemas import ROUTE_KEYS, STATUS_COUNT_COLUMNS
 
 
@@ -43,7 +43,7 @@ def route_counts(df: DataFrame, keys: tuple[str, ...] | list[str] = tuple(ROUTE_
 def with_status_text(flights: DataFrame, delay_sign: int = LATE_POSITIVE_SIGN,
                      name: str = "predict") -> DataFrame:
     """Label raw flights and attach the status text that the counts match on."""
-    return flights.withColumn(name, status_text_expr(status_expr(delay_sign)))
+    return flights.withColumn(name, status_label_text_expr(delay_sign))
 
 
 def flight_status_counts(flights: DataFrame, keys: list[str] | tuple[str, ...],

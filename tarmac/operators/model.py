@@ -66,15 +66,11 @@ def status_pipeline(params: ModelParams = ModelParams(), label: str = "status")
 def fit_status_model(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
     """Fit dictionaries and classifier on the training rows only.
 
-    The training rows are persisted for the fit: the indexer makes one pass,
-    the optimiser one per iteration, and re-reading the source each time
-    would redo the scan, the labelling and the split filter.
+    The indexer makes one pass over the nine schedule columns; the logistic
+    regression caches its own feature vectors (memory and disk) for its
+    iterations, so the source is scanned twice in all and nothing is cached twice.
     """
-    data = train.select(*SCHEDULE_FIELDS, "status").persist()
-    try:
-        return status_pipeline(params).fit(data)
-    finally:
-        data.unpersist()
+    return status_pipeline(params).fit(train.select(*SCHEDULE_FIELDS, "status"))
 
 
 def fit_category_indexer(train: DataFrame) -> StringIndexerModel:
