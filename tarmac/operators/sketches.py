@@ -1,9 +1,16 @@
-"""Approximate per-group statistics with bounded memory per group.
-
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Greenwald-Khanna summaries (``percentile_approx``). Both are mergeable
-aggregate buffers, so they run as partial aggregates before the shuffle and a
-hot group never has to gather its rows in one task.
+"""Per-group distinct counts and quantiles with bounded memory per group.
+
+Quantiles use Greenwald-Khanna summaries (``percentile_approx``), mergeable
+buffers that aggregate partially before the shuffle, so a hot group never
+gathers its rows in one task.
+
+Distinct counts are exact by default: ``count_distinct`` is planned as a
+partial de-duplication on (group, value) followed by a count per group, so
+the shuffles carry only distinct pairs. That is cheaper than a sketch when
+the pairs are far fewer than the rows (aircraft per route, routes per
+carrier), and it is exact for small groups, where Spark's HyperLogLog++ (which
+has no sparse mode) can miss by a whole register collision. ``exact=False``
+switches to the sketch for value domains too large to de-duplicate.
 """
 
 from __future__ import annotations
@@ -18,13 +25,15 @@ DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_per_group(df: DataFrame, keys: list[str], value, rsd: float = DISTINCT_RSD,
-                              count_name: str = "rows", distinct_name: str = "distinct") -> DataFrame:
-    """Exact row count and estimated distinct non-NULL ``value`` per group."""
+def distinct_per_group(df: DataFrame, keys: list[str], value, exact: bool = True,
+                       rsd: float = DISTINCT_RSD, count_name: str = "rows",
+                       distinct_name: str = "distinct") -> DataFrame:
+    """Row count and the number of distinct non-NULL ``value`` per group."""
     v = F.col(value) if isinstance(value, str) else value
+    distinct = F.count_distinct(v) if exact else F.approx_count_distinct(v, rsd)
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias(count_name),
-        F.approx_count_distinct(v, rsd).cast("long").alias(distinct_name),
+        distinct.cast("long").alias(distinct_name),
     )
 
 

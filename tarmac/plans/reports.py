@@ -346,17 +346,30 @@ def busiest_routes(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 # ----------------------------------------------------------- approximations
 
+DISTINCT_TAILS_PER_ROUTE_SQL = """
+SELECT origin, dest, count(*) AS rows, count(DISTINCT tailnum) AS tails
+FROM flight_records WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest
+"""
+
+DISTINCT_ROUTES_PER_CARRIER_SQL = """
+SELECT uniquecarrier, count(*) AS rows,
+       count(DISTINCT CASE WHEN origin IS NOT NULL AND dest IS NOT NULL THEN (origin, dest) END) AS routes
+FROM flight_records WHERE uniquecarrier IS NOT NULL GROUP BY uniquecarrier
+"""
+
+
 def approx_distinct_tails_per_route(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and estimated distinct aircraft per route with both airports known."""
+    """Rows and distinct aircraft per route with both airports known (exact;
+    see :mod:`tarmac.operators.sketches` for why no sketch is needed here)."""
     f = _known_routes(spark, root)
-    return S.approx_distinct_per_group(f, ["origin", "dest"], "tailnum", distinct_name="tails")
+    return S.distinct_per_group(f, ["origin", "dest"], "tailnum", distinct_name="tails")
 
 
 def approx_distinct_routes_per_carrier(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and estimated distinct routes per carrier code."""
+    """Rows and distinct routes (both airports known) per carrier code, exact."""
     f = _flights(spark, root).filter(F.col("uniquecarrier").isNotNull())
     route = F.when(F.col("origin").isNotNull() & F.col("dest").isNotNull(), F.struct("origin", "dest"))
-    return S.approx_distinct_per_group(f, ["uniquecarrier"], route, distinct_name="routes")
+    return S.distinct_per_group(f, ["uniquecarrier"], route, distinct_name="routes")
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
