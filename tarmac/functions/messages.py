@@ -47,16 +47,18 @@ def _narrow(c: Column, dt: T.DataType) -> Column:
     return c
 
 
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, _parse_type(f.dataType), True) for f in schema.fields])
+
+
 def json_struct(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``, one field per schema field.
+    """Parse JSON text into a struct of ``schema`` (a column expression).
 
-    The struct itself is NULL only for a NULL input; unparseable text yields a
-    struct whose fields are all NULL.
+    The struct is NULL only for a NULL input; unparseable text yields a struct
+    whose fields are all NULL. Prefer :func:`decode_messages` on DataFrames:
+    this expression re-parses wherever Catalyst inlines a field reference.
     """
-    parse_schema = T.StructType(
-        [T.StructField(f.name, _parse_type(f.dataType), True) for f in schema.fields]
-    )
-    parsed = F.from_json(text, parse_schema, JSON_OPTIONS)
+    parsed = F.from_json(text, _parse_schema(schema), JSON_OPTIONS)
     return F.struct(*[
         _narrow(parsed.getField(f.name), f.dataType).alias(f.name) for f in schema.fields
     ])
@@ -77,13 +79,19 @@ def decode_messages(df: DataFrame, schema: T.StructType, keep: list[str] | tuple
 
     ``keep`` lists topic columns to carry through (``partition``, ``offset``,
     ...); ``key``, when given, is carried as UTF-8 text under the same name.
+
+    The JSON is parsed inside a generator (``inline_outer`` of a one-element
+    array), so it is parsed exactly once per message: Catalyst does not push
+    filters on the decoded fields through a generator, which would otherwise
+    copy the parse into every field reference of the pushed condition.
     """
-    text = F.col(value).cast("string")
-    data = json_struct(text, schema).alias("_data")
+    parsed = F.from_json(F.col(value).cast("string"), _parse_schema(schema), JSON_OPTIONS)
     front = [F.col(c) for c in keep]
     if key is not None:
         front.append(F.col(key).cast("string").alias(key))
-    return df.select(*front, data).select(*[c for c in keep], *([key] if key else []), "_data.*")
+    staged = df.select(*front, F.inline_outer(F.array(parsed)))
+    carried = list(keep) + ([key] if key else [])
+    return staged.select(*carried, *[_narrow(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def encode_json(columns: list[str] | None = None, keep_nulls: bool = False) -> Column:

@@ -41,8 +41,20 @@ def drop_non_features(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) ->
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL or NaN in ``subset`` (all columns when None)."""
-    return df.na.drop("any", subset=subset)
+    """Drop rows with a NULL or NaN in ``subset`` (all columns when None).
+
+    Written as one ``IS NOT NULL`` conjunct per column (plus ``NOT isnan`` for
+    floating columns) rather than ``na.drop``, so the NULL tests reach the
+    Parquet scan as pushed filters.
+    """
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in subset or df.columns:
+        ok = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        cond = cond & ok
+    return df.filter(cond)
 
 
 def training_table(flights: DataFrame, delay_sign: int = REFERENCE_SIGN,
