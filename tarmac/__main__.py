@@ -10,9 +10,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from tarmac.plans import ingest, messaging, modeling, reports, streams
+from tarmac.session import build_session
 from tarmac.sources.topics import FileTopic, KafkaTopic, Topic
 from tarmac.streaming import route_counts, scoring
 
@@ -75,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tarmac-{args.command}").getOrCreate()
+    spark = build_session(f"tarmac-{args.command}")
     trigger = {"processing_time": "10 seconds"} if getattr(args, "continuous", False) else {}
     if args.command == "report":
         df = find_report(args.name)(spark, args.root)

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the distinct-count sketches: 2% keeps five
 # standard errors inside a 10% error budget at ~3 KB of registers per group.
 DISTINCT_RSD = 0.02
-# Rank accuracy of the quantile sketches: rank error at most n / 10,000.
-QUANTILE_ACCURACY = 10000
+# Rank accuracy of the quantile sketches: rank error at most n / 1,000, a tenth
+# of a 1% budget. The summary grows with this number for every group held by
+# every task, so it is kept no larger than the budget needs.
+QUANTILE_ACCURACY = 1000
 
 
 def distinct_per_group(df: DataFrame, keys: list[str], value, exact: bool = True,
