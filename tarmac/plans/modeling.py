@@ -11,6 +11,7 @@ when none exists yet.
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,17 +47,31 @@ def fit_on_training_split(cleaned: DataFrame, params: M.ModelParams) -> Pipeline
     return M.fit_status_model(cleaned.filter(F.col("is_train")), params)
 
 
+_MODEL_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _MODEL_LOCKS.setdefault(path, threading.Lock())
+
+
 def obtain_status_model(spark: SparkSession, root: str, params: M.ModelParams = M.ModelParams(),
                         delay_sign: int = REFERENCE_SIGN) -> PipelineModel:
-    """The saved model for this table and settings; trained and saved if absent."""
+    """The saved model for this table and settings; trained and saved if absent.
+
+    Reports running side by side in one process wait for a single training
+    run instead of each fitting and overwriting the same model.
+    """
     path = model_path(spark, root, params, delay_sign)
-    try:
-        return M.load_model(path)
-    except Exception:
-        log.info("no saved status model at %s; training one", path)
-    model = fit_on_training_split(cleaned_flights(spark, root, delay_sign), params)
-    M.save_model(model, path)
-    return model
+    with _lock_for(path):
+        try:
+            return M.load_model(path)
+        except Exception:
+            log.info("no saved status model at %s; training one", path)
+        model = fit_on_training_split(cleaned_flights(spark, root, delay_sign), params)
+        M.save_model(model, path)
+        return model
 
 
 def scored_cleaned(spark: SparkSession, root: str, model: PipelineModel | None = None,
@@ -126,8 +141,9 @@ def train_status_model(flights_df: DataFrame, path: str, params: M.ModelParams =
 
 def _train_and_save(spark: SparkSession, root: str, params: M.ModelParams, delay_sign: int,
                     profile_path: str | None) -> tuple[PipelineModel, DataFrame]:
-    return train_status_model(flights(spark, root), model_path(spark, root, params, delay_sign),
-                              params, delay_sign, profile_path=profile_path)
+    path = model_path(spark, root, params, delay_sign)
+    with _lock_for(path):
+        return train_status_model(flights(spark, root), path, params, delay_sign, profile_path=profile_path)
 
 
 def train_delay_model(spark: SparkSession, root: str, params: M.ModelParams = M.ModelParams(),
