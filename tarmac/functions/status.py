@@ -8,7 +8,8 @@ Status rules, first match wins:
 * 0 otherwise.
 
 ``delay_sign`` picks the delay convention. With ``-1`` a delay *at most*
-``-threshold`` counts (the convention of the original training notebook);
+``-threshold`` counts (early flights count as delayed: the default, kept so
+that models trained with it stay comparable);
 with ``+1`` a delay *at least* ``threshold`` counts (positive means late).
 NULL and NaN delays never meet a condition, so the status is never NULL.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tarmac.schemas import STATUS_TEXTS
 
-REFERENCE_SIGN = -1
+NEGATIVE_DELAY_SIGN = -1
 LATE_POSITIVE_SIGN = 1
 
 
@@ -50,13 +51,13 @@ def _status_case(values: list, delay_sign: int, minor: float, major: float,
     )
 
 
-def status_expr(delay_sign: int = REFERENCE_SIGN, minor: float = 15, major: float = 60,
+def status_expr(delay_sign: int = NEGATIVE_DELAY_SIGN, minor: float = 15, major: float = 60,
                 arr: str = "arrdelay", dep: str = "depdelay") -> Column:
     """Integer status 0..3 of a flight row."""
     return _status_case([0, 1, 2, 3], delay_sign, minor, major, arr, dep).cast("int")
 
 
-def status_label_text_expr(delay_sign: int = REFERENCE_SIGN, minor: float = 15, major: float = 60,
+def status_label_text_expr(delay_sign: int = NEGATIVE_DELAY_SIGN, minor: float = 15, major: float = 60,
                            arr: str = "arrdelay", dep: str = "depdelay") -> Column:
     """Display text of a flight row's status, computed by the same single CASE."""
     return _status_case(list(STATUS_TEXTS), delay_sign, minor, major, arr, dep)

@@ -24,8 +24,8 @@ from tarmac.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS, SCHEDULE_FIELDS
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Logistic-regression settings. The defaults are the original strong
-    elastic-net penalty (L1 weight 0.3 x 0.8), which zeroes most weights."""
+    """Logistic-regression settings. The defaults are a strong elastic-net
+    penalty (L1 weight 0.3 x 0.8), which zeroes most weights."""
 
     max_iter: int = 10
     reg: float = 0.3

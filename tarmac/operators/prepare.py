@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.split import keyed_split_expr
-from tarmac.functions.status import REFERENCE_SIGN, status_expr
+from tarmac.functions.status import NEGATIVE_DELAY_SIGN, status_expr
 from tarmac.schemas import SCHEDULE_FIELDS, SOURCE_ROW
 
 
@@ -29,7 +29,7 @@ def select_schedule(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> Da
     return df.select(*keep, *SCHEDULE_FIELDS)
 
 
-def label_status(df: DataFrame, delay_sign: int = REFERENCE_SIGN, minor: float = 15,
+def label_status(df: DataFrame, delay_sign: int = NEGATIVE_DELAY_SIGN, minor: float = 15,
                  major: float = 60, name: str = "status") -> DataFrame:
     """Add the integer status label 0..3 (see :mod:`tarmac.functions.status`)."""
     return df.withColumn(name, status_expr(delay_sign, minor, major))
@@ -57,7 +57,7 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.filter(cond)
 
 
-def training_table(flights: DataFrame, delay_sign: int = REFERENCE_SIGN,
+def training_table(flights: DataFrame, delay_sign: int = NEGATIVE_DELAY_SIGN,
                    keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Label first, then keep the schedule and label, then drop incomplete rows.
 

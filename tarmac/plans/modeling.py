@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.messages import decode_messages, encode_messages
-from tarmac.functions.status import LATE_POSITIVE_SIGN, REFERENCE_SIGN
+from tarmac.functions.status import LATE_POSITIVE_SIGN, NEGATIVE_DELAY_SIGN
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators.profile import null_profile
@@ -36,7 +36,7 @@ _SCHEDULE_AND_KEY = [SOURCE_ROW] + SCHEDULE_FIELDS
 # ------------------------------------------------------------------ training
 
 def model_path(spark: SparkSession, root: str, params: M.ModelParams = M.ModelParams(),
-               delay_sign: int = REFERENCE_SIGN) -> str:
+               delay_sign: int = NEGATIVE_DELAY_SIGN) -> str:
     """Where the model for this flight table and these settings is kept."""
     table = table_path(root, FLIGHT_RECORDS)
     fp = input_fingerprint(flights(spark, root))
@@ -57,7 +57,7 @@ def _lock_for(path: str) -> threading.Lock:
 
 
 def obtain_status_model(spark: SparkSession, root: str, params: M.ModelParams = M.ModelParams(),
-                        delay_sign: int = REFERENCE_SIGN) -> PipelineModel:
+                        delay_sign: int = NEGATIVE_DELAY_SIGN) -> PipelineModel:
     """The saved model for this table and settings; trained and saved if absent.
 
     Reports running side by side in one process wait for a single training
@@ -76,7 +76,7 @@ def obtain_status_model(spark: SparkSession, root: str, params: M.ModelParams =
 
 def scored_cleaned(spark: SparkSession, root: str, model: PipelineModel | None = None,
                    params: M.ModelParams = M.ModelParams(),
-                   delay_sign: int = REFERENCE_SIGN) -> DataFrame:
+                   delay_sign: int = NEGATIVE_DELAY_SIGN) -> DataFrame:
     """Cleaned rows with ``is_train``, ``status`` and the model's ``prediction``."""
     model = model or obtain_status_model(spark, root, params, delay_sign)
     cleaned = cleaned_flights(spark, root, delay_sign)
@@ -116,7 +116,7 @@ def training_report(scored: DataFrame, class_detail: bool = False) -> DataFrame:
 
 
 def train_status_model(flights_df: DataFrame, path: str, params: M.ModelParams = M.ModelParams(),
-                       delay_sign: int = REFERENCE_SIGN, split_key: str | None = SOURCE_ROW,
+                       delay_sign: int = NEGATIVE_DELAY_SIGN, split_key: str | None = SOURCE_ROW,
                        seed: int = 42, train_fraction: float = 0.8,
                        profile_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """The training job over any flight frame: profile NULLs before cleaning,
@@ -147,7 +147,7 @@ def _train_and_save(spark: SparkSession, root: str, params: M.ModelParams, delay
 
 
 def train_delay_model(spark: SparkSession, root: str, params: M.ModelParams = M.ModelParams(),
-                      delay_sign: int = REFERENCE_SIGN, profile_path: str | None = None) -> DataFrame:
+                      delay_sign: int = NEGATIVE_DELAY_SIGN, profile_path: str | None = None) -> DataFrame:
     """Train, save and evaluate the status model on the flight table.
 
     Steps: write the raw table's NULL profile (before any cleaning), label,

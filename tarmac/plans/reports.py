@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.split import keyed_split_expr
-from tarmac.functions.status import LATE_POSITIVE_SIGN, REFERENCE_SIGN, status_expr
+from tarmac.functions.status import LATE_POSITIVE_SIGN, NEGATIVE_DELAY_SIGN, status_expr
 from tarmac.operators import counts as C
 from tarmac.operators import evaluate as E
 from tarmac.operators import profile as P
@@ -22,7 +22,7 @@ from tarmac.schemas import FLIGHT_TABLE_SCHEMA, SCHEDULE_FIELDS, SOURCE_ROW
 from tarmac.sources.tables import flights
 
 # --------------------------------------------------------------------------
-# SQL statement of the labels, shared by the reference SQL below: both rules,
+# SQL statement of the labels, shared by the result SQL below: both rules,
 # with NaN delays turned into NULL so that they meet no condition.
 LABELLED_FLIGHTS_SQL = """
 WITH f AS (
@@ -121,8 +121,8 @@ def _labels(spark: SparkSession, root: str, sign: int) -> DataFrame:
 
 
 def label_status_report(spark: SparkSession, root: str) -> DataFrame:
-    """Status per flight with the original rule: negative delays count as delayed."""
-    return _labels(spark, root, REFERENCE_SIGN)
+    """Status per flight with the default rule: negative delays count as delayed."""
+    return _labels(spark, root, NEGATIVE_DELAY_SIGN)
 
 
 def label_status_late_positive(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +139,7 @@ FROM cleaned
 
 def training_table_report(spark: SparkSession, root: str) -> DataFrame:
     """The model's training table: label, keep schedule and label, drop incomplete rows."""
-    return training_table(_flights(spark, root), REFERENCE_SIGN)
+    return training_table(_flights(spark, root), NEGATIVE_DELAY_SIGN)
 
 
 STATUS_DISTRIBUTION_SQL = LABELLED_FLIGHTS_SQL + """
@@ -156,7 +156,7 @@ def status_distribution(spark: SparkSession, root: str) -> DataFrame:
     One scan with eight conditional counts, unpivoted to four rows.
     """
     f = _flights(spark, root)
-    ref, late = status_expr(REFERENCE_SIGN), status_expr(LATE_POSITIVE_SIGN)
+    ref, late = status_expr(NEGATIVE_DELAY_SIGN), status_expr(LATE_POSITIVE_SIGN)
     labelled = f.select(ref.alias("r"), late.alias("p"))
     aggs = []
     for k in range(4):
@@ -179,7 +179,7 @@ FROM l GROUP BY 1, 2
 def delay_sign_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (reference status, late-positive status) pair that occurs."""
     f = _flights(spark, root)
-    pairs = f.select(status_expr(REFERENCE_SIGN).alias("reference_status"),
+    pairs = f.select(status_expr(NEGATIVE_DELAY_SIGN).alias("reference_status"),
                      status_expr(LATE_POSITIVE_SIGN).alias("late_positive_status"))
     return pairs.groupBy("reference_status", "late_positive_status").agg(
         F.count(F.lit(1)).cast("long").alias("rows"))
@@ -199,7 +199,7 @@ def keyed_split_assignment(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("is_train", keyed_split_expr(SOURCE_ROW))
 
 
-def cleaned_flights(spark: SparkSession, root: str, delay_sign: int = REFERENCE_SIGN) -> DataFrame:
+def cleaned_flights(spark: SparkSession, root: str, delay_sign: int = NEGATIVE_DELAY_SIGN) -> DataFrame:
     """Labelled complete rows with ``source_row`` and the ``is_train`` flag."""
     return with_split(training_table(_flights(spark, root), delay_sign, keep=[SOURCE_ROW]))
 

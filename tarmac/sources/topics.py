@@ -4,7 +4,7 @@
   (``spark-sql-kafka``; the connector jar must be on the classpath).
 * :class:`FileTopic` - a folder of Parquet files with Kafka's columns
   (``key``, ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``, ...):
-  a replayable archive of a topic, and a stand-in where no broker exists.
+  a replayable archive of a topic, and a topic where no broker exists.
 
 Readers return Kafka's column layout for both, so every operator downstream
 is backend-agnostic. Stream writers go through ``foreachBatch`` for file

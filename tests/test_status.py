@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tarmac.functions.status import LATE_POSITIVE_SIGN, REFERENCE_SIGN, status_expr, status_label_text_expr
+from tarmac.functions.status import LATE_POSITIVE_SIGN, NEGATIVE_DELAY_SIGN, status_expr, status_label_text_expr
 from tarmac.operators.model import decode_prediction
 from tarmac.operators.prepare import training_table
 from tarmac.schemas import STATUS_TEXTS
@@ -36,7 +36,7 @@ def _edges(spark):
 
 def test_status_rules_both_signs(spark):
     rows = _edges(spark).select(
-        "ref", "late", status_expr(REFERENCE_SIGN).alias("r"), status_expr(LATE_POSITIVE_SIGN).alias("p"),
+        "ref", "late", status_expr(NEGATIVE_DELAY_SIGN).alias("r"), status_expr(LATE_POSITIVE_SIGN).alias("p"),
     ).collect()
     for r in rows:
         assert r.r == r.ref
