@@ -252,6 +252,29 @@ def test_slice_status_1(spark: SparkSession, root: str) -> DataFrame:
     return E.with_status(test, 1).select(SOURCE_ROW, *SCHEDULE_FIELDS, "status")
 
 
+REPEATED_FLIGHT_ROWS_SQL = f"""
+SELECT source_row, count(*) AS copies,
+       count(DISTINCT ({", ".join(f.name for f in FLIGHT_TABLE_SCHEMA.fields[1:])})) AS versions
+FROM flight_records GROUP BY source_row HAVING count(*) > 1
+"""
+
+
+def repeated_flight_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row numbers stored more than once (appends are not de-duplicated), with
+    the number of copies and of distinct versions among them (1 = exact repeats).
+
+    Each row is reduced to a SHA-256 digest of its 29 values before the
+    per-row-number aggregate, so the shuffle carries digests, not rows.
+    """
+    f = _flights(spark, root)
+    values = [c for c in f.columns if c != SOURCE_ROW]
+    digest = F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+    per_row = f.select(SOURCE_ROW, digest.alias("_d")).groupBy(SOURCE_ROW).agg(
+        F.count(F.lit(1)).cast("long").alias("copies"),
+        F.count_distinct("_d").cast("long").alias("versions"))
+    return per_row.filter(F.col("copies") > 1)
+
+
 # ------------------------------------------------------------- status counts
 
 ROUTE_STATUS_COUNTS_SQL = LABELLED_FLIGHTS_SQL + f"""
