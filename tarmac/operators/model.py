@@ -17,6 +17,7 @@ from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssemble
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.status import status_text_expr
 from tarmac.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS, SCHEDULE_FIELDS
@@ -127,6 +128,40 @@ def decode_prediction(df: DataFrame, col: str = "prediction", keep: list[str] |
                      status_text_expr(col).alias("predict"))
 
 
+def score_rows_alone(model: PipelineModel, df: DataFrame, name: str = "alone_prediction") -> DataFrame:
+    """Add each row's predicted class computed from that row alone.
+
+    An independent evaluation of the fitted pipeline: every Arrow batch is
+    scored with NumPy from the model's own dictionaries (unknown codes get the
+    dictionary size) and coefficient matrix - margins ``W x + b``, first
+    largest wins, as Spark does. No shuffle or grouping: a row's result
+    depends on nothing but the row, so it equals what the row would get if it
+    were scored by itself. The dictionaries hold one entry per known code.
+    """
+    import numpy as np
+    import pandas as pd
+
+    lookups = [{v: float(i) for i, v in enumerate(labels)} for labels in indexer_of(model).labelsArray]
+    lr = classifier_of(model)
+    weights = lr.coefficientMatrix.toArray()
+    intercepts = lr.interceptVector.toArray()
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.DoubleType())])
+
+    def batches(frames):
+        for pdf in frames:
+            idx = {c: pdf[c].map(lambda v, m=m: m.get(v, float(len(m)))).astype("float64")
+                   for c, m in zip(CATEGORY_COLUMNS, lookups)}
+            cols = [idx[c[: -len("_index")]] if c.endswith("_index") else pdf[c].astype("float64")
+                    for c in FEATURE_COLUMNS]
+            x = np.column_stack([np.asarray(c, dtype="float64") for c in cols]) if len(pdf) else \
+                np.zeros((0, len(FEATURE_COLUMNS)))
+            margins = x @ weights.T + intercepts
+            yield pd.concat([pdf, pd.DataFrame({name: margins.argmax(axis=1).astype("float64")},
+                                               index=pdf.index)], axis=1)
+
+    return df.mapInPandas(batches, out_schema)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save, replacing any model already at ``path``."""
     model.write().overwrite().save(path)

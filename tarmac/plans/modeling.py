@@ -329,12 +329,13 @@ def predicted_class_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Per complete flight: the prediction when scored in the table, when scored
-    after a reshuffle into other partitions, and when scored from its message
-    (JSON encode and decode), with ``consistent`` true when all three agree.
+    """Per complete flight: its prediction when scored in the table, after a
+    reshuffle into other partitions, from its message (JSON encode and
+    decode), and alone (from the row's own values with the model's
+    dictionaries and weights); ``consistent`` is true when all four agree.
 
-    Every path is a row-wise transform of the same pipeline, so no join is
-    needed: the three predictions are computed side by side on each row.
+    Every path is a row-wise transform of the same rows, so the four
+    predictions are computed side by side on each row, with no join.
     """
     model = obtain_status_model(spark, root)
     good, _ = M.split_scorable(flights(spark, root).select(*_SCHEDULE_AND_KEY))
@@ -353,7 +354,7 @@ def score_consistency(spark: SparkSession, root: str) -> DataFrame:
         F.col("_k.table_prediction").alias("table_prediction"),
         F.col("_k.shuffled_prediction").alias("shuffled_prediction"),
         F.col("prediction").alias("message_prediction"))
-    return via_message.withColumn(
-        "consistent",
-        (F.col("table_prediction") == F.col("shuffled_prediction"))
-        & (F.col("table_prediction") == F.col("message_prediction")))
+    alone = M.score_rows_alone(model, via_message)
+    same = [F.col("table_prediction") == F.col(c)
+            for c in ("shuffled_prediction", "message_prediction", "alone_prediction")]
+    return alone.withColumn("consistent", same[0] & same[1] & same[2])

@@ -82,3 +82,13 @@ def test_coefficient_rows(model):
     rows = M.coefficient_rows(model)
     assert len(rows) == 40
     assert {r[1] for r in rows} >= {"year", "uniquecarrier_index", "intercept"}
+
+
+def test_rows_scored_alone_match_the_pipeline(spark, table, model):
+    extra = spark.createDataFrame([(10**6, 2022, 1, 1, 1300, 1500, "aa ", "Ｘ", "Q", 500, 0)], COLS)
+    both = table.unionByName(extra)
+    alone = M.score_rows_alone(model, both).select("source_row", "alone_prediction")
+    piped = M.score(model, both, keep=["source_row"]).select("source_row", "prediction")
+    a = {r.source_row: r.alone_prediction for r in alone.collect()}
+    b = {r.source_row: r.prediction for r in piped.collect()}
+    assert a == b and len(set(a.values())) >= 3
