@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         df = find_report(args.name)(spark, args.root)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(50, truncate=False)
     elif args.command == "train":

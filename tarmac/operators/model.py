@@ -9,13 +9,16 @@ before scoring (see :func:`split_scorable`).
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,15 +165,51 @@ def score_rows_alone(model: PipelineModel, df: DataFrame, name: str = "alone_pre
     return df.mapInPandas(batches, out_schema)
 
 
+_SAVED_THIS_RUN: set[str] = set()
+
+
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save, replacing any model already at ``path``."""
-    model.write().overwrite().save(path)
+    """Save to ``path``. A model this process saved there earlier is replaced;
+    any other existing content is never deleted (the save fails instead)."""
+    writer = model.write()
+    if path in _SAVED_THIS_RUN:
+        writer = writer.overwrite()
+    writer.save(path)
+    _SAVED_THIS_RUN.add(path)
 
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def save_model_version(model: PipelineModel, base: str) -> str:
+    """Save as a new version under ``base`` and make it the current one.
+
+    Versions are never overwritten: each save gets its own folder, and an
+    append-only ``current`` table records which one is newest, so replacing
+    the current model deletes nothing and a reader never sees a half-written
+    model. Older versions stay until a retention job removes them.
+    """
+    spark = SparkSession.getActiveSession()
+    stamp = time.time_ns()
+    path = f"{base.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
+    spark.createDataFrame([(path, stamp)], "path string, created long") \
+        .coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/current")
+    return path
+
+
+def load_current_model(base: str) -> PipelineModel | None:
+    """The newest version saved under ``base``, or None if there is none."""
+    spark = SparkSession.getActiveSession()
+    try:
+        latest = (spark.read.schema("path string, created long").json(f"{base.rstrip('/')}/current")
+                  .orderBy(F.col("created").desc()).first())
+    except AnalysisException:
+        return None
+    return PipelineModel.load(latest["path"]) if latest else None
+
+
 def coefficient_rows(model: PipelineModel) -> list[tuple[int, str, float, bool]]:
     """(class, term, weight, nonzero) for every feature and the intercept.
 

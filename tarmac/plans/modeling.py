@@ -65,12 +65,12 @@ def obtain_status_model(spark: SparkSession, root: str, params: M.ModelParams =
     """
     path = model_path(spark, root, params, delay_sign)
     with _lock_for(path):
-        try:
-            return M.load_model(path)
-        except Exception:
-            log.info("no saved status model at %s; training one", path)
+        model = M.load_current_model(path)
+        if model is not None:
+            return model
+        log.info("no saved status model under %s; training one", path)
         model = fit_on_training_split(cleaned_flights(spark, root, delay_sign), params)
-        M.save_model(model, path)
+        M.save_model_version(model, path)
         return model
 
 
@@ -124,10 +124,12 @@ def train_status_model(flights_df: DataFrame, path: str, params: M.ModelParams =
 
     With ``split_key`` the split is the repeatable hash of that column; with
     None every row trains independently with probability ``train_fraction``.
-    Returns the model and the cleaned rows flagged with ``is_train``.
+    ``path`` holds model versions: the new fit becomes the current version
+    (see :func:`tarmac.operators.model.save_model_version`). Returns the
+    model and the cleaned rows flagged with ``is_train``.
     """
     spark = flights_df.sparkSession
-    null_profile(flights_df).write.mode("overwrite").parquet(profile_path or work_dir(spark, "null-profile"))
+    null_profile(flights_df).write.parquet(profile_path or work_dir(spark, "null-profile"))
     keep = [split_key] if split_key else []
     cleaned = training_table(flights_df, delay_sign, keep=keep)
     if split_key:
@@ -135,7 +137,7 @@ def train_status_model(flights_df: DataFrame, path: str, params: M.ModelParams =
     else:
         cleaned = cleaned.withColumn("is_train", F.rand(seed) < F.lit(train_fraction))
     model = fit_on_training_split(cleaned, params)
-    M.save_model(model, path)
+    M.save_model_version(model, path)
     return model, cleaned
 
 
@@ -305,8 +307,8 @@ def score_table(model: PipelineModel, table: DataFrame, output: str, rejects: st
     field go to ``rejects`` unchanged. One model load, two table writes."""
     good, bad = M.split_scorable(table)
     keep = [c for c in table.columns if c not in SCHEDULE_FIELDS]
-    M.score(model, good, keep=keep).write.mode("overwrite").parquet(output)
-    bad.write.mode("overwrite").parquet(rejects)
+    M.score(model, good, keep=keep).write.parquet(output)
+    bad.write.parquet(rejects)
 
 
 def score_flight_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

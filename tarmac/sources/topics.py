@@ -8,9 +8,9 @@
 
 Readers return Kafka's column layout for both, so every operator downstream
 is backend-agnostic. Stream writers go through ``foreachBatch`` for file
-topics: each micro-batch lands in its own ``batch=<id>`` folder, written with
-overwrite, so a batch replayed after a failure replaces its earlier attempt
-instead of duplicating it. The Kafka sink is at-least-once.
+topics: each micro-batch lands in its own ``batch=<id>`` folder, written once:
+a batch replayed after a failure finds its committed attempt and is skipped
+instead of duplicated. The Kafka sink is at-least-once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.schemas import TOPIC_SCHEMA
+from tarmac.storage import is_committed
 
 
 @dataclass(frozen=True)
@@ -114,13 +115,26 @@ def write_topic(df: DataFrame, topic: Topic) -> None:
     _file_rows(df, topic).write.mode("append").parquet(topic.path)
 
 
+def write_batch_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` into ``folder`` unless an earlier attempt already committed it.
+
+    A micro-batch replayed after a failure or restart finds the ``_SUCCESS``
+    marker of its committed attempt and writes nothing; an attempt that failed
+    before committing left no visible files, so the retry appends normally.
+    Nothing is ever deleted.
+    """
+    if is_committed(df.sparkSession, folder):
+        return
+    df.write.mode("append").parquet(folder)
+
+
 def write_topic_batch(df: DataFrame, topic: Topic, batch_id: int) -> None:
-    """One micro-batch of a stream: idempotent per ``batch_id`` for file topics."""
+    """One micro-batch of a stream: written once per ``batch_id`` for file topics."""
     if isinstance(topic, KafkaTopic):
         write_topic(df, topic)
         return
-    (_file_rows(df, topic).withColumn("batch", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/batch={batch_id}"))
+    write_batch_once(_file_rows(df, topic).withColumn("batch", F.lit(batch_id).cast("long")),
+                     f"{topic.path.rstrip('/')}/batch={batch_id}")
 
 
 def stream_to_topic(df: DataFrame, topic: Topic, checkpoint: str, mode: str = "append",
@@ -151,5 +165,5 @@ def write_console(df: DataFrame, mode: str = "update", checkpoint: str | None =
 
 __all__ = [
     "KafkaTopic", "FileTopic", "Topic", "TOPIC_SCHEMA", "read_topic", "read_topic_stream", "as_text",
-    "write_topic", "write_topic_batch", "stream_to_topic", "write_console",
+    "write_topic", "write_topic_batch", "write_batch_once", "stream_to_topic", "write_console",
 ]

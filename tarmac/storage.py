@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -60,3 +61,19 @@ def input_fingerprint(df: DataFrame) -> str:
                 st = os.stat(local)
                 parts.append(f"{st.st_size}:{st.st_mtime_ns}")
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the session's file systems."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return False
+        raise
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.functions.messages import decode_messages, encode_json
 from tarmac.operators.model import score
 from tarmac.schemas import SCHEDULE_FIELDS, SCHEDULE_SCHEMA
-from tarmac.sources.topics import Topic, read_topic_stream, write_topic_batch
+from tarmac.sources.topics import Topic, read_topic_stream, write_batch_once, write_topic_batch
 
 _TOPIC_COLUMNS = ("partition", "offset")
 
@@ -60,9 +60,9 @@ def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, sink: Top
     try:
         accepted, rejected = split_messages(decoded)
         write_topic_batch(prediction_messages(score_messages(model, accepted)), sink, batch_id)
-        (rejected.select(*[c for c in _TOPIC_COLUMNS if c in rejected.columns], "key",
-                         F.col("raw_value").alias("value"))
-         .write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/batch={batch_id}"))
+        write_batch_once(rejected.select(*[c for c in _TOPIC_COLUMNS if c in rejected.columns], "key",
+                                         F.col("raw_value").alias("value")),
+                         f"{rejects.rstrip('/')}/batch={batch_id}")
     finally:
         decoded.unpersist()
 
