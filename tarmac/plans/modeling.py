@@ -26,7 +26,7 @@ from tarmac.operators.prepare import training_table, with_split
 from tarmac.plans.reports import LABELLED_FLIGHTS_SQL, cleaned_flights
 from tarmac.schemas import CATEGORY_COLUMNS, SCHEDULE_FIELDS, SCHEDULE_SCHEMA, SOURCE_ROW, STATUS_TEXTS
 from tarmac.sources.tables import FLIGHT_RECORDS, flights, table_path
-from tarmac.storage import input_fingerprint, stable_dir, work_dir
+from tarmac.storage import input_fingerprint, shared_root, stable_dir, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -135,7 +135,12 @@ def train_status_model(flights_df: DataFrame, path: str, params: M.ModelParams =
     if split_key:
         cleaned = with_split(cleaned, split_key, seed, train_fraction)
     else:
-        cleaned = cleaned.withColumn("is_train", F.rand(seed) < F.lit(train_fraction))
+        # A random draw is only repeatable on identically ordered input, and a
+        # database read need not return rows in the same order twice; the
+        # flagged rows are checkpointed to the shared folder so the fit and
+        # the evaluation see one draw (and a lost executor does not redraw).
+        shared_root(spark)
+        cleaned = cleaned.withColumn("is_train", F.rand(seed) < F.lit(train_fraction)).checkpoint()
     model = fit_on_training_split(cleaned, params)
     M.save_model_version(model, path)
     return model, cleaned
