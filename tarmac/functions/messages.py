@@ -109,3 +109,17 @@ def encode_messages(df: DataFrame, columns: list[str] | None = None, key: str |
     cast to text, or None for keyless messages."""
     key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
     return df.select(key_col.alias("key"), encode_json(columns, keep_nulls).alias("value"))
+
+
+def row_digest(*cols: str | Column) -> Column:
+    """A 96-bit digest of several columns: ``xxhash64`` and Murmur3 ``hash``
+    over the values and a mask of which are NULL (Spark's hashes skip NULLs,
+    so without the mask ``(NULL, x)`` and ``(x, NULL)`` would collide).
+
+    Native, vectorised and 12 bytes wide, so de-duplicating on it shuffles far
+    less than the rows themselves; two distinct rows share a digest with
+    probability about 2^-96.
+    """
+    cs = [F.col(c) if isinstance(c, str) else c for c in cols]
+    mask = F.concat_ws("", *[F.when(c.isNull(), "1").otherwise("0") for c in cs])
+    return F.struct(F.xxhash64(*cs, mask).alias("h1"), F.hash(*cs, mask).alias("h2"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.messages import row_digest
 from tarmac.functions.split import keyed_split_expr
 from tarmac.functions.status import LATE_POSITIVE_SIGN, NEGATIVE_DELAY_SIGN, status_expr
 from tarmac.operators import counts as C
@@ -263,13 +264,12 @@ def repeated_flight_rows(spark: SparkSession, root: str) -> DataFrame:
     """Row numbers stored more than once (appends are not de-duplicated), with
     the number of copies and of distinct versions among them (1 = exact repeats).
 
-    Each row is reduced to a SHA-256 digest of its 29 values before the
+    Each row is reduced to a 96-bit digest of its 29 values before the
     per-row-number aggregate, so the shuffle carries digests, not rows.
     """
     f = _flights(spark, root)
     values = [c for c in f.columns if c != SOURCE_ROW]
-    digest = F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
-    per_row = f.select(SOURCE_ROW, digest.alias("_d")).groupBy(SOURCE_ROW).agg(
+    per_row = f.select(SOURCE_ROW, row_digest(*values).alias("_d")).groupBy(SOURCE_ROW).agg(
         F.count(F.lit(1)).cast("long").alias("copies"),
         F.count_distinct("_d").cast("long").alias("versions"))
     return per_row.filter(F.col("copies") > 1)

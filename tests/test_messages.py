@@ -54,3 +54,12 @@ def test_encode_round_trip_keeps_or_omits_nulls(spark):
     dropped = encode_messages(df, ["year", "month", "uniquecarrier"], keep_nulls=False).first()
     assert kept.key == "7" and json.loads(kept.value) == {"year": 2022, "month": None, "uniquecarrier": "AA"}
     assert dropped.key is None and json.loads(dropped.value) == {"year": 2022, "uniquecarrier": "AA"}
+
+
+def test_row_digest_tells_null_positions_apart(spark):
+    from tarmac.functions.messages import row_digest
+
+    df = spark.createDataFrame([(None, "x"), ("x", None), ("x", None), (None, None)], "a string, b string")
+    digests = [r.d for r in df.select(row_digest("a", "b").alias("d")).collect()]
+    assert digests[1] == digests[2]
+    assert len({digests[0], digests[1], digests[3]}) == 3
