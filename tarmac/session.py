@@ -33,11 +33,23 @@ def recommended_conf(shuffle_partitions: int = 2000, max_partition_mb: int = 256
     }
 
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app: str = "tarmac", checkpoint_dir: str | None = None,
-                  shuffle_partitions: int = 2000, **extra: str) -> SparkSession:
-    """Get or create a session with :func:`recommended_conf` and ``extra`` settings."""
+                  shuffle_partitions: int = 2000, rocksdb_state: bool = False, **extra: str) -> SparkSession:
+    """Get or create a session with :func:`recommended_conf` and ``extra`` settings.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB on local disk instead
+    of executor memory; choose it before a stream's first start, since a
+    checkpoint stays bound to the state store it was written with.
+    """
     builder = SparkSession.builder.appName(app)
-    for k, v in {**recommended_conf(shuffle_partitions), **extra}.items():
+    conf = {**recommended_conf(shuffle_partitions), **(ROCKSDB_STATE if rocksdb_state else {}), **extra}
+    for k, v in conf.items():
         builder = builder.config(k, v)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)

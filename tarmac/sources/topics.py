@@ -27,12 +27,18 @@ from tarmac.storage import is_committed
 
 @dataclass(frozen=True)
 class KafkaTopic:
+    """A Kafka topic. ``options`` pass through to the connector (security,
+    ``failOnDataLoss``, ...); ``starting_offsets`` applies to new queries only,
+    since a restarted query resumes from its checkpoint."""
+
     servers: str
     name: str
     options: dict = field(default_factory=dict)
+    starting_offsets: str = "earliest"
 
     def reader_options(self) -> dict:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name,
+                "startingOffsets": self.starting_offsets, **self.options}
 
     def writer_options(self) -> dict:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
@@ -59,7 +65,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Everything on the topic, earliest to latest offset, as a batch."""
     if isinstance(topic, KafkaTopic):
         return (spark.read.format("kafka").options(**topic.reader_options())
-                .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
+                .option("endingOffsets", "latest").load())
     return spark.read.option("recursiveFileLookup", "true").parquet(topic.path)
 
 
@@ -71,8 +77,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_per_trigger: int |
     file topic. A file topic's schema is taken from its files unless given.
     """
     if isinstance(topic, KafkaTopic):
-        r = (spark.readStream.format("kafka").options(**topic.reader_options())
-             .option("startingOffsets", "earliest"))
+        r = spark.readStream.format("kafka").options(**topic.reader_options())
         if max_per_trigger:
             r = r.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return r.load()

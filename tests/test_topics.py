@@ -11,7 +11,7 @@ from tarmac.sources.topics import FileTopic, KafkaTopic, as_text, read_topic, wr
 def test_kafka_options():
     t = KafkaTopic("h1:9092,h2:9092", "flight", {"kafka.security.protocol": "SSL"})
     assert t.reader_options() == {"kafka.bootstrap.servers": "h1:9092,h2:9092", "subscribe": "flight",
-                                  "kafka.security.protocol": "SSL"}
+                                  "startingOffsets": "earliest", "kafka.security.protocol": "SSL"}
     assert t.writer_options()["topic"] == "flight"
 
 
