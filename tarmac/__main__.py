@@ -1,6 +1,7 @@
 """Command line: ``python -m tarmac <command> ...``.
 
-Commands: ``report``, ``train``, ``ingest``, ``publish``, ``score``, ``monitor``.
+Commands: ``report``, ``train``, ``ingest``, ``publish``, ``score-table``,
+``score``, ``monitor``.
 A topic is given as ``kafka://host:port[,host:port]/topic`` or as a folder path
 (a file topic).
 """
@@ -56,6 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     pb.add_argument("root")
     pb.add_argument("--topic", required=True)
 
+    st = sub.add_parser("score-table", help="score every complete row of the flight table")
+    st.add_argument("root")
+    st.add_argument("--out", required=True, help="new folder for predictions/ and rejects/")
+
     s = sub.add_parser("score", help="score flight messages as they arrive")
     s.add_argument("root", help="folder of the flight table the model was trained on")
     s.add_argument("--source", required=True)
@@ -91,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         ingest.ingest(spark, args.root, args.url, args.table, args.name)
     elif args.command == "publish":
         messaging.publish(reports.flights(spark, args.root), parse_topic(args.topic))
+    elif args.command == "score-table":
+        modeling.score_flight_table(spark, args.root, output=args.out)
     elif args.command == "score":
         model = modeling.obtain_status_model(spark, args.root)
         scoring.start_stream_scoring(spark, model, parse_topic(args.source), parse_topic(args.sink),
