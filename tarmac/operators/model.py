@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions.status import status_text_expr
 from tarmac.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS, SCHEDULE_FIELDS
+from tarmac.storage import path_exists
 
 
 @dataclass(frozen=True)
@@ -202,8 +203,11 @@ def save_model_version(model: PipelineModel, base: str) -> str:
 def load_current_model(base: str) -> PipelineModel | None:
     """The newest version saved under ``base``, or None if there is none."""
     spark = SparkSession.getActiveSession()
+    pointer = f"{base.rstrip('/')}/current"
+    if not path_exists(spark, pointer):
+        return None
     try:
-        latest = (spark.read.schema("path string, created long").json(f"{base.rstrip('/')}/current")
+        latest = (spark.read.schema("path string, created long").json(pointer)
                   .orderBy(F.col("created").desc()).first())
     except AnalysisException:
         return None

@@ -66,7 +66,9 @@ def input_fingerprint(df: DataFrame) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the session's file systems."""
     try:
-        spark.read.format("binaryFile").load(path)
+        # Two copies of the path: Spark then skips its streaming-metadata probe,
+        # which logs a stack-trace warning for every missing single path.
+        spark.read.format("binaryFile").load([path, path])
         return True
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
