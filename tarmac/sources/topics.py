@@ -69,24 +69,31 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(topic.path)
 
 
+# Default micro-batch bounds. Starting from the earliest offset of a long
+# topic would otherwise put the whole backlog into the first micro-batch; with
+# a bound the backlog is worked off in batches of this size (all of it, also
+# under availableNow), and a failed batch repeats only its own share.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 10_000_000
+DEFAULT_MAX_FILES_PER_TRIGGER = 1_000
+
+
 def read_topic_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None,
                       schema=None) -> DataFrame:
-    """Subscribe from the earliest offset.
+    """Subscribe from the earliest offset (or a Kafka topic's ``starting_offsets``).
 
     ``max_per_trigger`` bounds a micro-batch: offsets for Kafka, files for a
-    file topic. A file topic's schema is taken from its files unless given.
+    file topic (defaults above). A file topic's schema is taken from its
+    files unless given.
     """
     if isinstance(topic, KafkaTopic):
-        r = spark.readStream.format("kafka").options(**topic.reader_options())
-        if max_per_trigger:
-            r = r.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return r.load()
+        limit = max_per_trigger or DEFAULT_MAX_OFFSETS_PER_TRIGGER
+        return (spark.readStream.format("kafka").options(**topic.reader_options())
+                .option("maxOffsetsPerTrigger", str(limit)).load())
     if schema is None:
         schema = read_topic(spark, topic).schema
-    r = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_per_trigger))
-    return r.parquet(topic.path)
+    limit = max_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", str(limit)).parquet(topic.path))
 
 
 def as_text(df: DataFrame) -> DataFrame:
