@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.status import status_text_expr
+from tarmac.operators.prepare import schedule_complete
 from tarmac.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS, SCHEDULE_FIELDS
 from tarmac.storage import path_exists
 
@@ -106,10 +107,7 @@ def assemble_features(df: DataFrame, indexer: StringIndexerModel, keep: list[str
 
 def split_scorable(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows with all nine schedule fields present, and the rejected rest."""
-    complete = F.lit(True)
-    for c in SCHEDULE_FIELDS:
-        complete = complete & F.col(c).isNotNull()
-    flagged = df.withColumn("_complete", complete)
+    flagged = df.withColumn("_complete", schedule_complete())
     return (flagged.filter("_complete").drop("_complete"),
             flagged.filter(~F.col("_complete")).drop("_complete"))
 

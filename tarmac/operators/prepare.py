@@ -6,7 +6,7 @@ columns and pushes filters down to the scan of whatever source feeds it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.split import keyed_split_expr
@@ -14,6 +14,14 @@ from tarmac.functions.status import NEGATIVE_DELAY_SIGN, status_expr
 from tarmac.schemas import SCHEDULE_FIELDS, SOURCE_ROW
 
 
+def schedule_complete() -> Column:
+    """True when all nine schedule fields are non-NULL: the row can be scored."""
+    ok = F.col(SCHEDULE_FIELDS[0]).isNotNull()
+    for c in SCHEDULE_FIELDS[1:]:
+        ok = ok & F.col(c).isNotNull()
+    return ok
+
+
 def drop_leading_column(df: DataFrame) -> DataFrame:
     """Drop the first column by position (the export's unnamed row number)."""
     return df.select(*[F.col(f"`{c}`") for c in df.columns[1:]])

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.messages import decode_messages, encode_json
 from tarmac.operators.model import score
+from tarmac.operators.prepare import schedule_complete
 from tarmac.schemas import SCHEDULE_FIELDS, SCHEDULE_SCHEMA
 from tarmac.sources.topics import Topic, read_topic_stream, write_batch_once, write_topic_batch
 
@@ -27,15 +28,12 @@ def decode_schedule_messages(messages: DataFrame) -> DataFrame:
     """Topic position, key as text, raw value as text and the nine decoded fields."""
     keep = [c for c in _TOPIC_COLUMNS if c in messages.columns]
     with_raw = messages.withColumn("raw_value", F.col("value").cast("string"))
-    decoded = decode_messages(with_raw, SCHEDULE_SCHEMA, keep=keep + ["raw_value"], key="key")
-    return decoded
+    return decode_messages(with_raw, SCHEDULE_SCHEMA, keep=keep + ["raw_value"], key="key")
 
 
 def accepted_flag():
-    ok = F.lit(True)
-    for c in SCHEDULE_FIELDS:
-        ok = ok & F.col(c).isNotNull()
-    return ok
+    """A decoded message can be scored when all nine schedule fields are present."""
+    return schedule_complete()
 
 
 def split_messages(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
