@@ -7,7 +7,7 @@ import json
 from tarmac.operators.counts import latest_counts, route_counts, status_shares, top_groups
 from tarmac.streaming.route_counts import route_counts_of_messages
 
-# Prediction messages of two micro-batches; the last of batch 1 is deliberately malformed.
+# Made-up prediction messages of two micro-batches; the last of batch 1 is deliberately malformed.
 BATCH_0 = [
     '{"origin":"A00","dest":"A01","predict":"On Time"}',
     '{"origin":"A00","dest":"A01","predict":"Delayed > 15 Mins"}',

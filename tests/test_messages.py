@@ -7,6 +7,7 @@ import json
 from tarmac.functions.messages import decode_messages, encode_messages, is_json_object
 from tarmac.schemas import SCHEDULE_FIELDS, SCHEDULE_SCHEMA
 
+# A made-up schedule message body for the test.
 FULL = {"year": 2022, "month": 4, "dayofmonth": 9, "crsdeptime": 919, "crsarrtime": 1130,
         "uniquecarrier": "LI ", "origin": "XTH", "dest": "ＥＦＣ", "distance": 887}
 
