@@ -1,9 +1,9 @@
 """Reports over the flight table: inspection, labels, splits and status counts.
 
-Each ``*_report``-style function takes ``(spark, root)`` where ``root`` is the
-folder holding ``flight_records.parquet`` and returns a lazy DataFrame. The
-``*_SQL`` constants state the same results as SQL over a ``flight_records``
-view; the tests run them in DuckDB and compare.
+Each report takes ``(spark, root)``, where ``root`` is the folder holding
+``flight_records.parquet``, and returns a lazy DataFrame. The ``*_SQL``
+constants state the same results as SQL over a ``flight_records`` view; the
+tests run them in DuckDB and compare.
 """
 
 from __future__ import annotations
