@@ -47,9 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("root")
     t.add_argument("--late-positive", action="store_true", help="positive delays mean late")
 
-    i = sub.add_parser("ingest", help="load CSV drop files into a JDBC table")
+    i = sub.add_parser("ingest", help="load CSV drop files into a JDBC or Parquet table")
     i.add_argument("--root", required=True)
-    i.add_argument("--url", required=True)
+    i.add_argument("--url", help="JDBC URL; without it --table is a Parquet folder")
     i.add_argument("--table", required=True)
     i.add_argument("--name", default=ingest.DROP_FILE_NAME)
 
@@ -93,7 +93,10 @@ def main(argv: list[str] | None = None) -> int:
         else:
             modeling.train_delay_model(spark, args.root).show(truncate=False)
     elif args.command == "ingest":
-        ingest.ingest(spark, args.root, args.url, args.table, args.name)
+        if args.url:
+            ingest.ingest(spark, args.root, args.url, args.table, args.name)
+        else:
+            ingest.ingest_to_parquet(spark, args.root, args.table, args.name)
     elif args.command == "publish":
         messaging.publish(reports.flights(spark, args.root), parse_topic(args.topic))
     elif args.command == "score-table":
