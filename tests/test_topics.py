@@ -20,6 +20,10 @@ def test_topic_specs_and_commands():
     assert parse_topic("/data/topics/flight") == FileTopic("/data/topics/flight")
     args = _parser().parse_args(["monitor", "--source", "a", "--sink", "b", "--checkpoint", "c"])
     assert args.command == "monitor" and not args.continuous
+    parquet = _parser().parse_args(["ingest", "--root", "/landing", "--table", "/t"])
+    assert parquet.url is None and parquet.name == "flight delays (2).csv"
+    scored = _parser().parse_args(["score-table", "/data", "--out", "/o"])
+    assert scored.command == "score-table" and scored.out == "/o"
 
 
 def test_file_topic_batches_are_idempotent(spark, scratch_dir):
