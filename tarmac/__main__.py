@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from tarmac.operators.model import load_model
 from tarmac.plans import ingest, messaging, modeling, reports, streams
 from tarmac.session import build_session
 from tarmac.sources.topics import FileTopic, KafkaTopic, Topic
@@ -63,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     s = sub.add_parser("score", help="score flight messages as they arrive")
     s.add_argument("root", help="folder of the flight table the model was trained on")
+    s.add_argument("--model", help="a saved pipeline folder to use instead of the table's current model")
     s.add_argument("--source", required=True)
     s.add_argument("--sink", required=True)
     s.add_argument("--rejects", required=True)
@@ -102,7 +104,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "score-table":
         modeling.score_flight_table(spark, args.root, output=args.out)
     elif args.command == "score":
-        model = modeling.obtain_status_model(spark, args.root)
+        model = (load_model(args.model) if args.model
+                 else modeling.obtain_status_model(spark, args.root))
         scoring.start_stream_scoring(spark, model, parse_topic(args.source), parse_topic(args.sink),
                                      args.rejects, args.checkpoint, **trigger).awaitTermination()
     elif args.command == "monitor":
