@@ -68,3 +68,13 @@ def test_status_text_is_one_case(spark, root):
     # a text CASE wrapped around the status CASE would repeat all of them.
     text = formatted(reports.route_status_counts(spark, root))
     assert text.count("CASE WHEN") <= 5
+
+
+def test_distinct_counts_shuffle_on_group_and_value(spark, root):
+    # The first shuffle must include the value, so one hot group spreads over
+    # all tasks; grouping by the key alone first would send it to one task.
+    plan = plan_of(reports.approx_distinct_tails_per_route(spark, root))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("tailnum" in k for k in keys)
+    plan = plan_of(messaging.message_quality_report(spark, root))
+    assert any("_digest" in k for k in re.findall(r"hashpartitioning\(([^)]*)\)", plan))
