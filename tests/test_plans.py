@@ -78,3 +78,9 @@ def test_distinct_counts_shuffle_on_group_and_value(spark, root):
     assert any("tailnum" in k for k in keys)
     plan = plan_of(messaging.message_quality_report(spark, root))
     assert any("_digest" in k for k in re.findall(r"hashpartitioning\(([^)]*)\)", plan))
+
+
+def test_preview_pushes_the_key_bound(spark, root):
+    text = formatted(reports.flight_preview(spark, root))
+    pushed = " ".join(re.findall(r"PushedFilters: \[([^\]]*)\]", text))
+    assert "LessThanOrEqual(source_row" in pushed
