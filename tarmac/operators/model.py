@@ -151,7 +151,7 @@ def score_rows_alone(model: PipelineModel, df: DataFrame, name: str = "alone_pre
 
     def batches(frames):
         for pdf in frames:
-            idx = {c: pdf[c].map(lambda v, m=m: m.get(v, float(len(m)))).astype("float64")
+            idx = {c: pdf[c].map(m).astype("float64").fillna(float(len(m)))
                    for c, m in zip(CATEGORY_COLUMNS, lookups)}
             cols = [idx[c[: -len("_index")]] if c.endswith("_index") else pdf[c].astype("float64")
                     for c in FEATURE_COLUMNS]
