@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.store import join_few, keep
 from tarmac.llm.text import SPACES
 from tarmac.sources.tables import read_table
 
@@ -153,8 +154,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One document of each distinct text, the one with the smallest doc_id, with all its columns."""
-    owners = text_owners(docs).select(F.col("keep_id").alias("doc_id"))
-    return docs.join(owners, "doc_id", "left_semi").select(docs.columns)
+    owners = keep(text_owners(docs).select(F.col("keep_id").alias("doc_id")), "text-owners")
+    return join_few(docs, owners, "doc_id", "left_semi")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

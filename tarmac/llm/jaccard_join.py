@@ -205,8 +205,8 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group that :func:`link_similar` finds, the one with the smallest doc_id."""
-    first = link_similar(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = keep(link_similar(docs, size, percent).where("doc_id = component_id").select("doc_id"), "group-heads")
+    return join_few(docs, first, "doc_id", "left_semi")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,6 @@ BLOCK_BYTES = 2 * 1024 * 1024
 _U = np.uint64
 _K1, _K2, _K3 = _U(0x9E3779B97F4A7C15), _U(0xC2B2AE3D27D4EB4F), _U(0xD6E8FEB86659FD93)
 _BYTE_CODE = np.random.RandomState(7).randint(1, 2**62, 256).astype(np.uint64) * _U(2) + _U(1)
-_BYTE_CODE_IN_WORD = np.where(IS_SPACE, _U(0), _BYTE_CODE)
 _POWERS = np.cumprod(np.full(4096, _K1, dtype=np.uint64))
 _HIGH_POWER = _POWERS[-1]
 
@@ -125,23 +124,40 @@ def word_bounds(block: Block, fold: np.ndarray = UNCHANGED) -> tuple[np.ndarray,
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, block.offsets)
 
 
-def words(block: Block, fold: np.ndarray = UNCHANGED) -> Words:
-    """Split a block into words and hash each; ``fold`` maps bytes beforehand."""
-    starts, ends, offsets = word_bounds(block, fold)
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run ``data[starts[i]:ends[i]]``; runs are in order, with nothing but white space between."""
     if len(starts) == 0:
-        return Words(np.zeros(0, np.uint64), starts, ends, offsets)
-    place = np.zeros(len(block.data), dtype=np.int64)
+        return np.zeros(0, np.uint64)
+    place = np.zeros(len(data), dtype=np.int64)
     place[starts] = starts
     np.maximum.accumulate(place, out=place)
     np.subtract(np.arange(len(place)), place, out=place)
     longest = int((ends - starts).max())
-    codes = _BYTE_CODE_IN_WORD[fold[block.data]]
+    codes = _BYTE_CODE[data]
     codes *= _POWERS[place & 4095]
     if longest > 4096:
-        turns = np.cumprod(np.concatenate([[_U(1)], np.full(longest >> 12, _HIGH_POWER * _K1, np.uint64)]))
+        turns = np.cumprod(np.concatenate([[_U(1)], np.full(longest >> 12, _HIGH_POWER, np.uint64)]))
         codes *= turns[np.minimum(place >> 12, longest >> 12)]
-    sums = np.add.reduceat(codes, starts)
-    return Words(mix(sums + (ends - starts).astype(np.uint64) * _K2), starts, ends, offsets)
+    bounds = np.stack([starts, ends], axis=1).ravel()
+    sums = np.add.reduceat(np.append(codes, _U(0)), bounds)[::2]
+    return mix(sums + (ends - starts).astype(np.uint64) * _K2)
+
+
+def ragged(offsets: np.ndarray, flat: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``flat[offsets[i]:offsets[i + 1]]`` for i in ``picks``, back to back, and their lengths."""
+    first = offsets[picks]
+    sizes = offsets[picks + 1] - first
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.arange(total) + np.repeat(first - ends + sizes, sizes)], sizes
+
+
+def words(block: Block, fold: np.ndarray = UNCHANGED) -> Words:
+    """Split a block into words and hash each; ``fold`` maps bytes beforehand."""
+    starts, ends, offsets = word_bounds(block, fold)
+    if len(starts) == 0:
+        return Words(np.zeros(0, np.uint64), starts, ends, offsets)
+    return Words(hash_runs(fold[block.data], starts, ends), starts, ends, offsets)
 
 
 def prefix_hashes(block: Block, found: Words, length: int, fold: np.ndarray = UNCHANGED) -> np.ndarray:
