@@ -22,10 +22,10 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 FEW_ROWS = 1_000_000
 
 
-def join_few(df: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_few(df: DataFrame, stored: DataFrame, key: str, how: str = "inner", few: int = FEW_ROWS) -> DataFrame:
     """Join of a wide table with a narrow stored one, which is counted first.
 
-    Up to :data:`FEW_ROWS` rows are broadcast, so that the wide table need not
+    Up to ``few`` rows are broadcast, so that the wide table need not
     move; beyond that both sides are shuffled by the key.
     """
-    return df.join(F.broadcast(stored) if stored.count() <= FEW_ROWS else stored, key, how)
+    return df.join(F.broadcast(stored) if stored.count() <= few else stored, key, how)

@@ -175,25 +175,29 @@ def byte_codes(block: Block) -> np.ndarray:
     return _BYTE_CODE[block.data]
 
 
-def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` consecutive codes (also across texts).
+_ROLL = 0xC2B2AE3D27D4EB4F
+_rolls: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
-    Runs of twice the length come from two neighbours, so the work is a
-    logarithmic number of passes whatever the length.
-    """
-    if len(codes) < length:
-        return np.zeros(0, np.uint64)
+
+def _roll_powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` or more powers of a fixed odd number and of its inverse, modulo 2**64."""
+    if len(_rolls[0]) < n:
+        for i, base in enumerate((_ROLL, pow(_ROLL, -1, 2**64))):
+            powers = np.full(max(n, 1 << 16), base, np.uint64)
+            powers[0] = 1
+            _rolls[i] = np.cumprod(powers)
+    return _rolls
+
+
+def window_hashes(codes: np.ndarray, length: int, salt: int = 0) -> np.ndarray:
+    """Hash of every run of ``length`` consecutive codes (also across texts)."""
     n = len(codes) - length + 1
-    out, done, run, size = None, 0, codes, 1
-    while True:
-        if length & size:
-            part = run[done:done + n]
-            out = mix(part + _K3) if out is None else mix(out * _K1 + part)
-            done += size
-        if done == length:
-            return out
-        run = mix(run[:-size] * _K2 + run[size:])
-        size *= 2
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    powers, inverse = _roll_powers(len(codes))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes ^ _U(salt)) * powers[:len(codes)], out=sums[1:])
+    return mix((sums[length:] - sums[:n]) * inverse[:n])
 
 
 def window_minima(keys: np.ndarray, length: int) -> np.ndarray:
