@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.components import connected_components
+from tarmac.llm.components import connected_components, smallest_linked
 from tarmac.llm.store import keep
 from tarmac.sources.tables import read_table
 
@@ -107,19 +107,6 @@ def _assign(quantiser: Quantiser, distance: float):
     return run
 
 
-def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """The smallest of ``n`` nodes that links (a, b) lead to, for every node."""
-    low = np.arange(n)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if np.array_equal(new, low):
-            return low
-        low = new
-
-
 def _compare(quantiser: Quantiser, least: float, distance: float):
     """Links between the members and the queries of one list's blocks."""
 
@@ -155,7 +142,7 @@ def _compare(quantiser: Quantiser, least: float, distance: float):
         a, b = at[:len(i)], at[len(i):]
         links = np.bincount(a, m["copies"].to_numpy()[j], minlength=len(ids))
         links += np.bincount(b[alone], q["copies"].to_numpy()[i[alone]], minlength=len(ids))
-        return pa.table({"id": ids, "links": links.astype(np.int64), "low": ids[_spanning(a, b, len(ids))]}) if len(ids) else empty
+        return pa.table({"id": ids, "links": links.astype(np.int64), "low": ids[smallest_linked(a, b, len(ids))]}) if len(ids) else empty
 
     return run
 

@@ -9,28 +9,32 @@ its region is among the first few pivots in order. Documents are replicated
 into that window of regions, and any two that link meet in one of them.
 
 Regions then join recursively. Each round makes some documents of a region its
-pivots and compares the others with the nearest of them; documents that link
-become one class. Only regions that still hold several classes go on, with
-eight times as many pivots, until every pair that could link two classes has
-been compared. A group of many near copies thus costs about one comparison a
-document, not one a pair. Every comparison uses the full shingle sets.
+pivots and pairs the others with those that a lower bound of the distance lets
+through. Paired documents become one class, and only regions that still hold
+several classes go on, with eight times as many pivots. A group of many near
+copies thus costs a few pairs a document, not one for every two. Documents of
+different classes cannot link. A class that fits one task is compared there in
+full; in a larger one the same rounds run again, and this time only documents
+whose full sets are close enough join a class.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.components import connected_components
+from tarmac.llm.components import connected_components, smallest_linked
 from tarmac.llm.store import join_few, keep
 from tarmac.llm.text import LOWER_ASCII, Block, combine, map_blocks, words
 from tarmac.sources.tables import read_table
 
+#: Documents and shingles up to which a class is compared in one task.
+CLASS_DOCUMENTS, CLASS_SHINGLES = 2_000, 1_000_000
 #: Cells of the table that tells common shingles from rare ones.
 FREQUENCY_CELLS = 1 << 16
 
@@ -121,8 +125,8 @@ def _regions(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Da
         return pa.record_batch({"pivot": np.concatenate(pivots).view(np.int64), "member": np.concatenate(members)})
 
     windows = docs.select("text").mapInArrow(map_blocks(replicate), "pivot bigint, member bigint")
-    shared = (windows.groupBy("pivot").agg(F.min("member").alias("low"), F.max("member").alias("high"))
-              .where("low <> high").select("pivot"))
+    shared = keep(windows.groupBy("pivot").agg(F.min("member").alias("low"), F.max("member").alias("high"))
+                  .where("low <> high").select("pivot"), "shared-pivots")
     member = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("bigint")
     return windows.join(shared, "pivot").distinct().join(classes.withColumn("member", member), "member").drop("member", "digest")
 
@@ -150,24 +154,18 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents that are linked by chains of similar shingle sets.
+def _join_regions(regions: DataFrame, percent: int, test: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+    """Classes (node, component) of documents that meet in a region and pass ``test``.
 
-    Two documents link when their sets of ``size``-word shingles have a Jaccard
-    similarity of at least ``percent`` hundredths. Words are compared with A-Z
-    in lower case. Returns doc_id, n_shingles and component_id, the smallest
-    doc_id that links lead to. Null, empty and blank texts have no shingles and
-    link with nothing; rows without doc_id are left out; rows that repeat a
-    doc_id with the same text get a row each. Other columns are ignored.
+    ``test`` gets pairs (a, b) that the lower bound lets through, for each
+    document those with its nearest pivots first, and returns those that join;
+    without a test all of them do. The result is None if nothing joins.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    known = keep(_describe(docs, size), "shingle-counts")
-    classes = keep(known.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "s0", "s1", "s2", "s3"))), "shingle-classes")
-    regions = keep(_regions(docs, classes, size, percent), "regions")
-    regions = regions.join(regions.groupBy("pivot").agg(F.count("*").alias("members")), "pivot")
-    largest = regions.agg(F.max("members")).first()[0] or 0
-    differ = sum(F.bit_count(F.col(f"{c}").bitwiseXOR(F.col(f"other_{c}"))) for c in ("s0", "s1", "s2", "s3"))
+    first_pivots = 16 if test else 256
+    counts = keep(regions.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1"), "region-sizes")
+    largest = counts.agg(F.max("members")).first()[0] or 0
+    regions = regions.join(counts, "pivot")
+    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("s0", "s1", "s2", "s3"))
     total = F.col("n_shingles") + F.col("other_n_shingles")
     links = tested = groups = None
     width = 1
@@ -176,7 +174,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         if groups is not None:
             now = regions.join(groups.toDF("id", "found"), "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found")
         place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
-        pivots = now.where(place * F.col("members") < 4 * width).drop("members")
+        pivots = now.where(place * F.col("members") < first_pivots * width).drop("members")
         pivots = pivots.toDF(*(c if c == "pivot" else f"other_{c}" for c in pivots.columns))
         near = (now.join(pivots, "pivot").where(F.col("group") != F.col("other_group"))
                 .where(100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
@@ -184,21 +182,88 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
                 .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b")).agg(F.count("*").alias("shared")))
         if tested is not None:
             near = near.join(tested, ["a", "b"], "left_anti")
-        nearest = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
-        near = keep(near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= width).select("a", "b"), "pairs")
-        if not near.isEmpty():
-            found = keep(_linked(docs, near, size, percent), "similar")
+        if test:
+            nearest = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+            near = near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= width)
+        near = keep(near.select("a", "b"), "pairs")
+        if not test:
+            links = near if links is None else links.unionByName(near)
+            groups = None if links.isEmpty() else keep(connected_components(links), "groups")
+            if first_pivots * width >= largest:
+                break
+        elif not near.isEmpty():
+            found = test(near)
             links = found if links is None else links.unionByName(found)
             groups = keep(connected_components(links), "groups")
             near = near.union(near.select("b", "a"))
             tested = near if tested is None else tested.unionByName(near)
-        elif 4 * width >= largest:
+        elif first_pivots * width >= largest:
             break
         width *= 8
-    out = known.join(classes.select("digest", "id"), "digest", "left")
+    return groups
+
+
+def _compare_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Split each stored class (doc_id, class), which fits one task, into linked groups (node, component)."""
+
+    def sets(block: Block) -> pa.RecordBatch:
+        return pa.record_batch({"class": block.column("class"), "doc_id": block.column("doc_id"),
+                                "shingles": pa.array([own.tobytes() for own in shingle_sets(block, size)], pa.binary())})
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id")
+        own = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
+        n = np.array([len(x) for x in own])
+        names, cell = np.unique(np.concatenate(own), return_inverse=True)
+        doc = np.repeat(np.arange(len(own)), n)
+        order = np.argsort(cell, kind="stable")
+        cell, doc = cell[order], doc[order]
+        common = np.zeros((len(own), len(own)), dtype=np.float32)
+        for first in range(0, len(names), 2048):
+            a, b = np.searchsorted(cell, [first, first + 2048])
+            held = np.zeros((len(own), 2048), dtype=np.float32)
+            held[doc[a:b], cell[a:b] - first] = 1
+            common += held @ held.T
+        i, j = np.nonzero(100 * common.astype(np.int64) >= percent * (n[:, None] + n - common.astype(np.int64)))
+        ids = group["doc_id"].to_numpy()
+        return pa.table({"node": ids, "component": ids[smallest_linked(i, j, len(ids))]})
+
+    return (join_few(docs, classes, "doc_id").select("doc_id", "text", "class")
+            .mapInArrow(map_blocks(sets), "class bigint, doc_id bigint, shingles binary")
+            .groupBy("class").applyInArrow(compare, "node bigint, component bigint"))
+
+
+def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents that are linked by chains of similar shingle sets.
+
+    Two documents link when their sets of ``size``-word shingles have a Jaccard
+    similarity of at least ``percent`` hundredths. Words are compared with A-Z
+    in lower case. Returns doc_id, n_shingles and component_id, the smallest
+    doc_id that links lead to. Null, empty and blank texts have no shingles and
+    link with nothing; rows without doc_id are left out; rows that repeat a
+    doc_id with the same text get a row each. Other columns are ignored.
+    """
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    known = keep(_describe(docs, size), "shingle-counts")
+    sets = keep(known.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "s0", "s1", "s2", "s3"))), "shingle-sets")
+    out = known.join(sets.select("digest", "id"), "digest", "left")
     out = out.select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id"))
-    if groups is None:
+    regions = keep(_regions(docs, sets, size, percent), "regions")
+    classes = _join_regions(regions, percent)
+    if classes is None:
         return out.withColumnRenamed("id", "component_id")
+
+    sizes = (classes.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
+             .groupBy("component").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")))
+    fits = (F.col("documents") <= CLASS_DOCUMENTS) & (F.col("shingles") <= CLASS_SHINGLES)
+    sizes = keep(sizes.select("component", fits.alias("fits")), "class-sizes")
+    classes = keep(classes.join(sizes, "component").toDF("class", "doc_id", "fits"), "classes")
+    groups = _compare_classes(docs, keep(classes.where("fits").drop("fits"), "small-classes"), size, percent)
+    large = classes.where("NOT fits").select(F.col("doc_id").alias("id"))
+    if not large.isEmpty():
+        again = _join_regions(keep(regions.join(large, "id"), "large-regions"), percent, lambda pairs: _linked(docs, pairs, size, percent))
+        groups = groups if again is None else groups.unionByName(again)
     return out.join(groups.toDF("id", "found"), "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("found", "id").alias("component_id"))
 

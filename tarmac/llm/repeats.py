@@ -9,21 +9,21 @@ the ends of a repeat, are single windows compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.store import join_few, keep
+from tarmac.llm.store import FEW_ROWS, join_few, keep
 from tarmac.llm.text import Block, combine, map_blocks, signed, window_hashes, window_minima, windows_within
 
 #: Codes of a block's items, and the offsets of each text's items.
 Items = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
-#: Documents up to which their lists of places are sent to every executor.
-FEW_LISTS = 200_000
+#: List entries up to which documents' lists of places are sent to every executor.
+FEW_PLACES = 2_000_000
 
 
 def find_paths(docs: DataFrame, items: Items, window: int, anchor: int) -> DataFrame:
@@ -82,7 +82,31 @@ def window_rows(docs: DataFrame, items: Items, window: int, paths: DataFrame) ->
 def with_lists(docs: DataFrame, rows: DataFrame, name: str, how: str = "inner") -> DataFrame:
     """``docs`` with the list of each document's ``item`` values as column ``name``."""
     lists = keep(rows.groupBy("doc_id").agg(F.collect_list("item").alias(name)), name)
-    return join_few(docs.select("doc_id", "text"), lists, "doc_id", how, FEW_LISTS)
+    places = lists.agg(F.sum(F.size(name))).first()[0] or 0
+    return join_few(docs.select("doc_id", "text"), lists, "doc_id", how, FEW_ROWS if places <= FEW_PLACES else 0)
+
+
+def span_rows(doc_ids: pa.Array, group: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
+    """Spans (doc_id, first, end) of windows at ``starts``, which rise within a ``group``."""
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = (group[1:] != group[:-1]) | (starts[1:] > starts[:-1] + window)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(starts))[:len(first)] - 1
+    return pa.record_batch({"doc_id": doc_ids.take(pa.array(first)), "first": starts[first].astype(np.int32),
+                            "end": (starts[last] + window).astype(np.int32)})
+
+
+def merge_windows(windows: DataFrame, window: int) -> DataFrame:
+    """Join the windows (doc_id, start) of each document that touch into spans."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids = batch["doc_id"].to_numpy()
+                yield span_rows(batch["doc_id"], ids, batch["start"].to_numpy(), window)
+
+    return (windows.select("doc_id", "start").repartition("doc_id").sortWithinPartitions("doc_id", "start")
+            .mapInArrow(merge, "doc_id bigint, first int, end int"))
 
 
 def covered(block: Block, counts: np.ndarray) -> np.ndarray:

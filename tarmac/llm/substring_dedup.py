@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.repeats import covered, find_paths, window_rows, with_lists
+from tarmac.llm.repeats import covered, find_paths, merge_windows, window_rows, with_lists
 from tarmac.llm.store import keep
 from tarmac.llm.text import Block, map_blocks, words
 from tarmac.sources.tables import read_table
@@ -36,18 +36,18 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
     paths = find_paths(docs, _word_codes, length, ANCHOR_WORDS)
     shared = paths.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    paths = keep(paths.join(shared.select("anchor"), "anchor"), "shared-paths")
+    paths = keep(paths.join(keep(shared.select("anchor"), "shared-anchors"), "anchor"), "shared-paths")
     firsts = keep(paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_id")), "first-paths")
     marked = paths.join(firsts, ["anchor", "path"])
     whole = marked.where("doc_id > first_id").select(
         "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + length).alias("end"))
     branching = firsts.groupBy("anchor").agg(F.min("path").alias("low"), F.max("path").alias("high")).where("low <> high")
-    branches = marked.where("doc_id = first_id").join(branching.select("anchor"), "anchor")
+    branches = marked.where("doc_id = first_id").join(keep(branching.select("anchor"), "branching-anchors"), "anchor")
     edges = keep(window_rows(docs, _word_codes, length, branches), "edges")
-    first_edges = edges.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    single = (edges.join(first_edges, ["anchor", "window"]).where("doc_id > low")
-              .select("doc_id", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
-    return whole.unionByName(single)
+    first_edges = keep(edges.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                       .where("low < high").select("anchor", "window", "low"), "first-edges")
+    single = edges.join(first_edges, ["anchor", "window"]).where("doc_id > low")
+    return whole.unionByName(merge_windows(single, length))
 
 
 def drop_passages(docs: DataFrame, length: int = 50) -> DataFrame:

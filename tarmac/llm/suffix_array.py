@@ -11,10 +11,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """Start positions of all suffixes of ``data`` (bytes) in order of their first ``depth`` bytes.
+def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Start positions of suffixes of ``data`` (bytes) in order of their first ``depth`` bytes.
 
-    Suffixes that agree in ``depth`` bytes stand next to one another.
+    Suffixes that agree in ``depth`` bytes stand next to one another. With a
+    mask ``wanted``, only those positions and the few that place them are sorted.
     """
     n = len(data)
     if n == 0:
@@ -24,19 +25,26 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     # Within a run of one byte, every suffix compares like the run's last one.
     run_end = np.where(rises != 0, np.arange(n), n)
     small = rises[np.minimum.accumulate(run_end[::-1])[::-1]] > 0
+    if wanted is None:
+        wanted = np.ones(n, dtype=bool)
+    # A larger suffix is placed by its successors, up to the next smaller one.
+    last_small = np.maximum.accumulate(np.where(small, np.arange(1, n + 1), 0))
+    count = np.concatenate([[0], np.cumsum(wanted)])
+    needed = count[1:] > count[np.concatenate([[0], last_small[:-1]])]
     text = data.tobytes()
-    direct = np.flatnonzero(small)
+    direct = np.flatnonzero(small & needed)
     keys = [text[i:i + depth] for i in direct.tolist()]
     direct = direct[np.array(sorted(range(len(keys)), key=keys.__getitem__), dtype=np.int64)] if keys else direct
     ends = np.searchsorted(data[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[data[-1]].append(np.array([n - 1]))
+    if needed[-1]:
+        waiting[data[-1]].append(np.array([n - 1]))
     out = []
 
     def hand_on(done: np.ndarray) -> np.ndarray:
         """Queue the larger suffixes before ``done``; return those in the same bucket."""
         before = done[done > 0] - 1
-        before = before[~small[before]]
+        before = before[~small[before] & needed[before]]
         first, own = data[before], data[done[0]] if len(done) else 0
         order = np.argsort(first, kind="stable")
         before, first = before[order], first[order]
@@ -58,7 +66,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
         if len(part):
             out.append(part)
             hand_on(part)
-    return np.concatenate(out)
+    return np.concatenate(out) if out else direct
 
 
 def share_prefix(data: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:

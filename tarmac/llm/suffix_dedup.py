@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.repeats import covered, find_paths, window_rows, with_lists
+from tarmac.llm.repeats import covered, find_paths, merge_windows, span_rows, window_rows, with_lists
 from tarmac.llm.store import keep
 from tarmac.llm.suffix_array import share_prefix, suffix_array
 from tarmac.llm.text import Block, byte_codes, map_blocks
@@ -66,15 +66,15 @@ def _repeats_in_arrays(length: int):
         first = ends - more - length
         at = np.repeat(first, more + 1) + np.arange((more + 1).sum()) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
         windows[at] = True
-        order = suffix_array(data, length)
+        order = suffix_array(data, length, windows)
         order = order[windows[order]]
         equal = share_prefix(data, order[:-1], order[1:], length)
         found = np.sort(order[np.concatenate([[False], equal]) | np.concatenate([equal, [False]])])
         row = np.searchsorted(ends, found, side="right")
         single = rows["n"].to_numpy()[row] == 1
         found, row = found[single], row[single]
-        return pa.record_batch({"doc_id": rows["doc_id"].combine_chunks().take(pa.array(row)),
-                                "first": (rows["start"].to_numpy()[row] + found - first[row]).astype(np.int32)})
+        return span_rows(rows["doc_id"].combine_chunks().take(pa.array(row)), row,
+                         rows["start"].to_numpy()[row] + found - first[row], length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -101,21 +101,22 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """Spans of bytes (doc_id, first, end) made of windows that start more than once in the corpus."""
     docs = docs.where("doc_id IS NOT NULL")
     paths = find_paths(docs, _bytes, length, ANCHOR_BYTES)
-    shared = paths.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    paths = keep(paths.join(shared.select("anchor"), "anchor"), "shared-paths")
+    shared = keep(paths.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
+    paths = keep(paths.join(shared, "anchor"), "shared-paths")
     one = F.min(F.struct("doc_id", "start", "more")).alias("one")
     distinct = keep(paths.groupBy("anchor", "path").agg(F.count("*").alias("n"), one).select("anchor", "path", "n", "one.*"), "distinct-paths")
-    whole = (paths.join(distinct.where("n > 1").select("anchor", "path"), ["anchor", "path"])
-             .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + length).alias("end")))
-    different = distinct.groupBy("anchor").agg(F.count("*").alias("paths"), F.min("n").alias("least")).where("paths > 1 AND least = 1")
-    different = keep(distinct.join(different.select("anchor", "paths"), "anchor"), "different-paths")
+    copied = keep(distinct.where("n > 1").select("anchor", "path"), "copied-paths")
+    whole = paths.join(copied, ["anchor", "path"]).select(
+        "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + length).alias("end"))
+    different = keep(distinct.groupBy("anchor").agg(F.count("*").alias("paths"), F.min("n").alias("least"))
+                     .where("paths > 1 AND least = 1").select("anchor", "paths"), "different-anchors")
+    different = keep(distinct.join(different, "anchor"), "different-paths")
     few = _pieces(docs, length, different.where(F.col("paths") <= MOST_PATHS))
     sorted_ = (few.repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(_repeats_in_arrays(length), "doc_id bigint, first int"))
+               .mapInArrow(_repeats_in_arrays(length), "doc_id bigint, first int, end int"))
     many = keep(window_rows(docs, _bytes, length, different.where(F.col("paths") > MOST_PATHS)), "windows")
-    counted = many.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1")
-    counted = many.join(counted, ["anchor", "window"]).select("doc_id", F.col("start").alias("first"))
-    return whole.unionByName(sorted_.unionByName(counted).select("doc_id", "first", (F.col("first") + length).alias("end")))
+    counted = keep(many.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window"), "counted-windows")
+    return whole.unionByName(sorted_).unionByName(merge_windows(many.join(counted, ["anchor", "window"]), length))
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:

@@ -72,8 +72,9 @@ def test_normalised_white_space(text):
     assert normalise(text) == re.sub(rb"[\x20\x09-\x0D]+", b" ", text)
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (2, 30)])
-def test_similar_documents(documents, texts, size, percent):
+@pytest.mark.parametrize("size,percent,fit", [(3, 90, 2000), (5, 80, 1), (2, 30, 2000)])
+def test_similar_documents(documents, texts, monkeypatch, size, percent, fit):
+    monkeypatch.setattr("tarmac.llm.jaccard_join.CLASS_DOCUMENTS", fit)
     sets = {}
     for i, text in texts.items():
         w = re.sub("[A-Z]", lambda m: m[0].lower(), text).encode().split()
