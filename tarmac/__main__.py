@@ -45,7 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", help="write the result as Parquet here instead of printing it")
 
     t = sub.add_parser("train", help="train, save and evaluate the status model")
-    t.add_argument("root")
+    t.add_argument("root", nargs="?", help="folder of the flight table; not needed with --url")
+    t.add_argument("--url", help="JDBC URL of a database that holds the flight table")
+    t.add_argument("--table", default="flight")
+    t.add_argument("--property", action="append", default=[], help="JDBC property as name=value")
+    t.add_argument("--model", help="folder to keep the model in")
     t.add_argument("--late-positive", action="store_true", help="positive delays mean late")
 
     i = sub.add_parser("ingest", help="load CSV drop files into a JDBC or Parquet table")
@@ -53,10 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--url", help="JDBC URL; without it --table is a Parquet folder")
     i.add_argument("--table", required=True)
     i.add_argument("--name", default=ingest.DROP_FILE_NAME)
+    i.add_argument("--property", action="append", default=[], help="JDBC property as name=value")
+    i.add_argument("--connections", type=int, help="database connections at a time, at most")
 
     pb = sub.add_parser("publish", help="publish the flight table's schedules to a topic")
-    pb.add_argument("root")
+    pb.add_argument("root", help="folder of the flight table, or of drop files with --files")
     pb.add_argument("--topic", required=True)
+    pb.add_argument("--files", action="store_true", help="publish straight from the CSV drop files under root")
 
     st = sub.add_parser("score-table", help="score every complete row of the flight table")
     st.add_argument("root")
@@ -83,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"tarmac-{args.command}")
     trigger = {"processing_time": "10 seconds"} if getattr(args, "continuous", False) else {}
+    properties = dict(p.split("=", 1) for p in getattr(args, "property", []))
     if args.command == "report":
         df = find_report(args.name)(spark, args.root)
         if args.out:
@@ -90,17 +98,22 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(50, truncate=False)
     elif args.command == "train":
-        if args.late_positive:
+        if args.url:
+            ingest.train_from_database(spark, args.url, args.table, properties, args.model).show(truncate=False)
+        elif args.late_positive:
             modeling.train_delay_model_late_positive(spark, args.root).show(truncate=False)
         else:
             modeling.train_delay_model(spark, args.root).show(truncate=False)
     elif args.command == "ingest":
         if args.url:
-            ingest.ingest(spark, args.root, args.url, args.table, args.name)
+            ingest.ingest(spark, args.root, args.url, args.table, args.name, properties, max_connections=args.connections)
         else:
             ingest.ingest_to_parquet(spark, args.root, args.table, args.name)
     elif args.command == "publish":
-        messaging.publish(reports.flights(spark, args.root), parse_topic(args.topic))
+        if args.files:
+            ingest.publish_flight_files(spark, args.root, parse_topic(args.topic))
+        else:
+            messaging.publish(reports.flights(spark, args.root), parse_topic(args.topic))
     elif args.command == "score-table":
         modeling.score_flight_table(spark, args.root, output=args.out)
     elif args.command == "score":

@@ -5,8 +5,10 @@ Decoding rules (matching what a publisher writing pandas or Spark JSON emits):
 * the value is UTF-8 JSON; field names match exactly (case-sensitive);
 * a JSON number with a zero fraction (``1200.0``) fills an integer field, any
   other number or a non-number gives NULL for that field only;
-* a NULL value, truncated JSON or text that is not an object gives NULL for
-  every field, never an error, so one bad message cannot stop a stream.
+* a string field takes JSON strings only; other values give NULL for that field;
+* a NULL value, truncated JSON, an object followed by more text or text that is
+  not an object gives NULL for every field, never an error, so one bad message
+  cannot stop a stream.
 
 Integer fields are parsed as doubles and narrowed afterwards, because Spark's
 JSON reader rejects ``1200.0`` for an integer field and, worse, drops the whole
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Strict JSON: no single-quoted strings; malformed input yields NULLs, not errors.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _LONG_LIMIT = 2.0**63
@@ -51,26 +53,20 @@ def _parse_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, _parse_type(f.dataType), True) for f in schema.fields])
 
 
-def json_struct(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of ``schema`` (a column expression).
+def _parse_one(text: Column, dt: T.DataType) -> Column:
+    """The one JSON value that ``text`` holds, else NULL.
 
-    The struct is NULL only for a NULL input; unparseable text yields a struct
-    whose fields are all NULL. Prefer :func:`decode_messages` on DataFrames:
-    this expression re-parses wherever Catalyst inlines a field reference.
+    The text is parsed as the only element of an array: Spark's reader stops
+    after the first complete value, so it would not notice text behind it.
     """
-    parsed = F.from_json(text, _parse_schema(schema), JSON_OPTIONS)
-    return F.struct(*[
-        _narrow(parsed.getField(f.name), f.dataType).alias(f.name) for f in schema.fields
-    ])
+    many = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(dt), JSON_OPTIONS)
+    return F.element_at(F.transform(F.array(many), lambda m: F.when(F.size(m) == 1, F.get(m, F.lit(0)))), 1)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (NULL for NULL input).
-
-    ``schema_of_json``-free check: a ``map<string,string>`` parse succeeds
-    for any object and yields NULL for malformed text or non-objects.
-    """
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS).isNotNull()
+    """True when the text parses as one JSON object (false for NULL)."""
+    parsed = _parse_one(text, T.MapType(T.StringType(), T.StringType()))
+    return F.coalesce(F.trim(text).startswith("{") & parsed.isNotNull(), F.lit(False))
 
 
 def decode_messages(df: DataFrame, schema: T.StructType, keep: list[str] | tuple[str, ...] = (),
@@ -85,13 +81,27 @@ def decode_messages(df: DataFrame, schema: T.StructType, keep: list[str] | tuple
     filters on the decoded fields through a generator, which would otherwise
     copy the parse into every field reference of the pushed condition.
     """
-    parsed = F.from_json(F.col(value).cast("string"), _parse_schema(schema), JSON_OPTIONS)
+    text = F.col(value).cast("string")
+    parsed = _parse_one(text, _parse_schema(schema))
     front = [F.col(c) for c in keep]
     if key is not None:
         front.append(F.col(key).cast("string").alias(key))
-    staged = df.select(*front, F.inline_outer(F.array(parsed)))
+    # Spark turns any scalar into text for a string field. The few messages in
+    # which a string field does not start with a quote are looked at again.
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    other = '"(' + "|".join(strings) + r')"\s*:\s*[^"\sn]'
+    odd = F.when(text.rlike(other), F.try_parse_json(text)) if strings else F.lit(None)
+    staged = df.select(*front, odd.alias("_odd"), F.inline_outer(F.array(parsed)))
     carried = list(keep) + ([key] if key else [])
-    return staged.select(*carried, *[_narrow(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+    def field(f: T.StructField) -> Column:
+        c = _narrow(F.col(f.name), f.dataType)
+        if f.name in strings:
+            kind = F.schema_of_variant(F.variant_get("_odd", f"$.{f.name}", "variant"))
+            c = F.when(F.col("_odd").isNull() | (kind == "STRING"), c)
+        return c.alias(f.name)
+
+    return staged.select(*carried, *[field(f) for f in schema.fields])
 
 
 def encode_json(columns: list[str] | None = None, keep_nulls: bool = False) -> Column:

@@ -71,12 +71,3 @@ def status_text_expr(code: Column | str) -> Column:
         cond = c == F.lit(float(i))
         expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
     return expr
-
-
-def status_code_expr(text: Column | str) -> Column:
-    """Inverse of :func:`status_text_expr`: exact text to 0..3, else NULL."""
-    c = F.col(text) if isinstance(text, str) else text
-    expr = None
-    for i, t in enumerate(STATUS_TEXTS):
-        expr = F.when(c == F.lit(t), F.lit(i)) if expr is None else expr.when(c == F.lit(t), F.lit(i))
-    return expr

@@ -164,21 +164,17 @@ def score_rows_alone(model: PipelineModel, df: DataFrame, name: str = "alone_pre
     return df.mapInPandas(batches, out_schema)
 
 
-_SAVED_THIS_RUN: set[str] = set()
-
-
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save to ``path``. A model this process saved there earlier is replaced;
-    any other existing content is never deleted (the save fails instead)."""
-    writer = model.write()
-    if path in _SAVED_THIS_RUN:
-        writer = writer.overwrite()
-    writer.save(path)
-    _SAVED_THIS_RUN.add(path)
+    """Save under ``path``, replacing any earlier model there, whoever saved it.
+
+    The model becomes the folder's current version; nothing is deleted.
+    """
+    save_model_version(model, path)
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The current model that :func:`save_model` keeps under ``path``, or a plain saved pipeline."""
+    return load_current_model(path) or PipelineModel.load(path)
 
 
 def save_model_version(model: PipelineModel, base: str) -> str:

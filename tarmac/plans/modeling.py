@@ -327,7 +327,9 @@ def score_flight_table(spark: SparkSession, root: str, output: str | None = None
 
 def predicted_class_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Scored flights per predicted status text, all four texts present."""
-    scored = score_flight_table(spark, root)
+    model = obtain_status_model(spark, root)
+    good, _ = M.split_scorable(flights(spark, root).select(*_SCHEDULE_AND_KEY))
+    scored = M.score(model, good)
     wide = scored.agg(*[F.count_if(F.col("predict") == t).cast("long").alias(f"c{i}")
                         for i, t in enumerate(STATUS_TEXTS)])
     rows = F.array(*[F.struct(F.lit(t).alias("predict"), F.col(f"c{i}").alias("flights"))
@@ -347,7 +349,7 @@ def score_consistency(spark: SparkSession, root: str) -> DataFrame:
     model = obtain_status_model(spark, root)
     good, _ = M.split_scorable(flights(spark, root).select(*_SCHEDULE_AND_KEY))
     batch = model.transform(good).select(*_SCHEDULE_AND_KEY, F.col("prediction").alias("table_prediction"))
-    shuffled = batch.repartition(max(2, spark.sparkContext.defaultParallelism))
+    shuffled = batch.repartition(SOURCE_ROW)
     moved = model.transform(shuffled).select(*_SCHEDULE_AND_KEY, "table_prediction",
                                              F.col("prediction").alias("shuffled_prediction"))
     carried = ["table_prediction", "shuffled_prediction"]

@@ -264,14 +264,14 @@ def repeated_flight_rows(spark: SparkSession, root: str) -> DataFrame:
     """Row numbers stored more than once (appends are not de-duplicated), with
     the number of copies and of distinct versions among them (1 = exact repeats).
 
-    Each row is reduced to a 96-bit digest of its 29 values before the
-    per-row-number aggregate, so the shuffle carries digests, not rows.
+    Each row is reduced to a 96-bit digest of its 29 values and moved once, to
+    its row number; copies and versions are both counted there.
     """
     f = _flights(spark, root)
     values = [c for c in f.columns if c != SOURCE_ROW]
-    per_row = f.select(SOURCE_ROW, row_digest(*values).alias("_d")).groupBy(SOURCE_ROW).agg(
-        F.count(F.lit(1)).cast("long").alias("copies"),
-        F.count_distinct("_d").cast("long").alias("versions"))
+    digests = f.select(SOURCE_ROW, row_digest(*values).alias("_d")).repartition(SOURCE_ROW)
+    per_row = digests.groupBy(SOURCE_ROW, "_d").agg(F.count("*").alias("n")).groupBy(SOURCE_ROW).agg(
+        F.sum("n").cast("long").alias("copies"), F.count("*").cast("long").alias("versions"))
     return per_row.filter(F.col("copies") > 1)
 
 
@@ -400,3 +400,30 @@ def approx_arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     f = _flights(spark, root).filter(F.col("uniquecarrier").isNotNull())
     return S.approx_quantiles_per_group(f, ["uniquecarrier"], "arrdelay",
                                         {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+# --------------------------------------------------------------- delay causes
+
+DELAY_CAUSES = ["carrierdelay", "weatherdelay", "nasdelay", "securitydelay", "lateaircraftdelay"]
+
+DELAY_CAUSE_MINUTES_SQL = "WITH c AS (" + " UNION ALL ".join(
+    f"SELECT uniquecarrier, '{c}' AS cause, count(*) FILTER (WHERE {c} > 0 AND NOT isnan({c})) AS flights, "
+    f"coalesce(sum({c}) FILTER (WHERE NOT isnan({c})), 0) AS minutes FROM flight_records GROUP BY uniquecarrier"
+    for c in DELAY_CAUSES) + """)
+SELECT uniquecarrier, cause, flights, minutes,
+       minutes / nullif(sum(minutes) OVER (PARTITION BY uniquecarrier), 0) AS share
+FROM c
+"""
+
+
+def delay_cause_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Flights and minutes of delay per carrier and cause, with the cause's share
+    of the carrier's minutes. One aggregation with a row per carrier, then unpivoted."""
+    f = _flights(spark, root).select("uniquecarrier", *[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in DELAY_CAUSES])
+    wide = f.groupBy("uniquecarrier").agg(*[
+        F.struct(F.lit(c).alias("cause"), F.count_if(F.col(c) > 0).alias("flights"),
+                 F.coalesce(F.sum(c), F.lit(0.0)).alias("minutes")).alias(c) for c in DELAY_CAUSES])
+    total = sum((F.col(f"{c}.minutes") for c in DELAY_CAUSES), F.lit(0.0))
+    return (wide.select("uniquecarrier", total.alias("total"), F.inline(F.array(*DELAY_CAUSES)))
+            .select("uniquecarrier", "cause", "flights", "minutes",
+                    F.try_divide("minutes", F.when(F.col("total") != 0, F.col("total"))).alias("share")))

@@ -53,7 +53,7 @@ def _monitor(spark: SparkSession, root: str, max_per_trigger: int | None = None)
 
 def monitor_route_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final per-route totals of the running route counts over the prediction topic."""
-    return RC.final_route_counts(spark, _monitor(spark, root))
+    return RC.latest_route_counts(spark, _monitor(spark, root))
 
 
 def latest_route_counts_from_changelog(spark: SparkSession, root: str) -> DataFrame:
@@ -101,16 +101,11 @@ def chain_publish_score_monitor(spark: SparkSession, root: str) -> DataFrame:
     predictions = score_topic(spark, model, schedule, f"{base}/scoring")
     counts = FileTopic(f"{base}/route-counts", "origin_dest_count")
     run_route_monitor(spark, predictions, counts, f"{base}/monitor-checkpoint")
-    return RC.final_route_counts(spark, counts)
-
-
-def prediction_route_counts(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Batch route counts of a prediction topic (for comparing with the monitor)."""
-    return RC.route_counts_of_messages(read_topic(spark, topic))
+    return RC.latest_route_counts(spark, counts)
 
 
 __all__ = [
     "monitor_route_counts", "latest_route_counts_from_changelog", "route_update_log",
     "score_flight_stream", "chain_publish_score_monitor", "score_topic", "run_route_monitor",
-    "run_stream_scoring", "decode_predictions", "prediction_route_counts",
+    "run_stream_scoring", "decode_predictions",
 ]

@@ -8,13 +8,15 @@
 
 Readers return Kafka's column layout for both, so every operator downstream
 is backend-agnostic. Stream writers go through ``foreachBatch`` for file
-topics: each micro-batch lands in its own ``batch=<id>`` folder, written once:
-a batch replayed after a failure finds its committed attempt and is skipped
-instead of duplicated. The Kafka sink is at-least-once.
+topics: each micro-batch lands in its own ``stream=<id>/batch=<id>`` folder,
+where the stream is named after its checkpoint, so several streams can write to
+one topic. A batch replayed after a failure finds its committed attempt and is
+not written again. The Kafka sink is at-least-once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,6 +78,10 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 10_000_000
 DEFAULT_MAX_FILES_PER_TRIGGER = 1_000
 
+# Spark skips files dated long before the newest one it has seen; an archive
+# must deliver them too, however late they are added.
+MAX_FILE_AGE = "365000d"
+
 
 def read_topic_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None,
                       schema=None) -> DataFrame:
@@ -93,6 +99,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_per_trigger: int |
         schema = read_topic(spark, topic).schema
     limit = max_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
     return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+            .option("maxFileAge", MAX_FILE_AGE)
             .option("maxFilesPerTrigger", str(limit)).parquet(topic.path))
 
 
@@ -131,22 +138,30 @@ def write_batch_once(df: DataFrame, folder: str) -> None:
     """Write ``df`` into ``folder`` unless an earlier attempt already committed it.
 
     A micro-batch replayed after a failure or restart finds the ``_SUCCESS``
-    marker of its committed attempt and writes nothing; an attempt that failed
-    before committing left no visible files, so the retry appends normally.
-    Nothing is ever deleted.
+    marker of its committed attempt and stores nothing, but still runs, so that
+    a stateful stream commits its state. An attempt that failed before
+    committing left no visible files, so the retry appends normally. Nothing is
+    ever deleted.
     """
     if is_committed(df.sparkSession, folder):
+        df.write.format("noop").mode("overwrite").save()
         return
     df.write.mode("append").parquet(folder)
 
 
-def write_topic_batch(df: DataFrame, topic: Topic, batch_id: int) -> None:
-    """One micro-batch of a stream: written once per ``batch_id`` for file topics."""
+def batch_folder(path: str, checkpoint: str, batch_id: int) -> str:
+    """Where the stream with this checkpoint puts a micro-batch under ``path``."""
+    stream = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{path.rstrip('/')}/stream={stream}/batch={batch_id}"
+
+
+def write_topic_batch(df: DataFrame, topic: Topic, batch_id: int, checkpoint: str) -> None:
+    """One micro-batch of the stream with this ``checkpoint``: written once for file topics."""
     if isinstance(topic, KafkaTopic):
         write_topic(df, topic)
         return
     write_batch_once(_file_rows(df, topic).withColumn("batch", F.lit(batch_id).cast("long")),
-                     f"{topic.path.rstrip('/')}/batch={batch_id}")
+                     batch_folder(topic.path, checkpoint, batch_id))
 
 
 def stream_to_topic(df: DataFrame, topic: Topic, checkpoint: str, mode: str = "append",
@@ -164,7 +179,7 @@ def stream_to_topic(df: DataFrame, topic: Topic, checkpoint: str, mode: str = "a
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=available_now)
     if isinstance(topic, KafkaTopic):
         return w.format("kafka").options(**topic.writer_options()).start()
-    return w.foreachBatch(lambda batch, batch_id: write_topic_batch(batch, topic, batch_id)).start()
+    return w.foreachBatch(lambda batch, batch_id: write_topic_batch(batch, topic, batch_id, checkpoint)).start()
 
 
 def write_console(df: DataFrame, mode: str = "update", checkpoint: str | None = None) -> StreamingQuery:

@@ -2,20 +2,21 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so executors and restarted drivers see the same
-files. Only when the session names no such folder (a local test session) is
-a fresh temporary folder created and registered as the checkpoint directory.
+files. A local session that names no such folder gets a fresh temporary one,
+registered as the checkpoint directory; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-import os
 import tempfile
 import uuid
+from urllib.request import url2pathname
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tarmac-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -49,18 +52,15 @@ def stable_dir(spark: SparkSession, name: str, *parts: str) -> str:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Identity of a file-backed frame's input: its files and, for local files,
-    their sizes and modification times. Changes when the input is rewritten."""
-    parts = []
-    for f in sorted(df.inputFiles()):
-        parts.append(f)
-        local = f[len("file:"):] if f.startswith("file:") else None
-        if local is not None:
-            local = "/" + local.lstrip("/")
-            if os.path.exists(local):
-                st = os.stat(local)
-                parts.append(f"{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()
+    """Identity of a file-backed frame's input: the path, length and modification
+    time of its files on any file system. Changes when the input is rewritten."""
+    files = df.inputFiles()
+    if not files:
+        return hashlib.sha1(b"").hexdigest()
+    paths = [url2pathname(f) if f.startswith("file:") else f for f in files]
+    listed = df.sparkSession.read.format("binaryFile").load(paths).select("path", "length", F.unix_micros("modificationTime").alias("time"))
+    count, digest = listed.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "time").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{count}:{digest}".encode()).hexdigest()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -19,7 +19,7 @@ from tarmac.functions.messages import decode_messages, encode_json
 from tarmac.operators.model import score
 from tarmac.operators.prepare import schedule_complete
 from tarmac.schemas import SCHEDULE_FIELDS, SCHEDULE_SCHEMA
-from tarmac.sources.topics import Topic, read_topic_stream, write_batch_once, write_topic_batch
+from tarmac.sources.topics import Topic, batch_folder, read_topic_stream, write_batch_once, write_topic_batch
 
 _TOPIC_COLUMNS = ("partition", "offset")
 
@@ -52,15 +52,15 @@ def prediction_messages(scored: DataFrame) -> DataFrame:
     return scored.select("key", encode_json(SCHEDULE_FIELDS + ["predict"]).alias("value"))
 
 
-def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, sink: Topic, rejects: str) -> None:
+def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, sink: Topic, rejects: str, checkpoint: str) -> None:
     """One micro-batch: decode once (persisted), write predictions and rejects."""
     decoded = decode_schedule_messages(batch).persist()
     try:
         accepted, rejected = split_messages(decoded)
-        write_topic_batch(prediction_messages(score_messages(model, accepted)), sink, batch_id)
+        write_topic_batch(prediction_messages(score_messages(model, accepted)), sink, batch_id, checkpoint)
         write_batch_once(rejected.select(*[c for c in _TOPIC_COLUMNS if c in rejected.columns], "key",
                                          F.col("raw_value").alias("value")),
-                         f"{rejects.rstrip('/')}/batch={batch_id}")
+                         batch_folder(rejects, checkpoint, batch_id))
     finally:
         decoded.unpersist()
 
@@ -72,4 +72,4 @@ def start_stream_scoring(spark: SparkSession, model: PipelineModel, source: Topi
     messages = read_topic_stream(spark, source, max_per_trigger)
     w = messages.writeStream.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=available_now)
-    return w.foreachBatch(lambda b, i: score_batch(model, b, i, sink, rejects)).start()
+    return w.foreachBatch(lambda b, i: score_batch(model, b, i, sink, rejects, checkpoint)).start()

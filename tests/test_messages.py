@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import types as T
+
 from tarmac.functions.messages import decode_messages, encode_messages, is_json_object
 from tarmac.schemas import SCHEDULE_FIELDS, SCHEDULE_SCHEMA
 
@@ -64,3 +66,15 @@ def test_row_digest_tells_null_positions_apart(spark):
     digests = [r.d for r in df.select(row_digest("a", "b").alias("d")).collect()]
     assert digests[1] == digests[2]
     assert len({digests[0], digests[1], digests[3]}) == 3
+
+
+def test_only_whole_objects_and_text_fields_decode(spark):
+    # Made-up messages, most of them deliberately broken.
+    good = '{"origin":"A\\"B","n":3.0}'
+    values = [good, good + " x", good + "," + good, '{"origin":12,"n":1}', '{"origin":true}', '{"origin":{"a":1},"n":2}',
+              '{"origin":"A","n":NaN}', '{"x":{"origin":5},"origin":"C"}', "[" + good + "]", "", None]
+    schema = T.StructType([T.StructField("origin", T.StringType()), T.StructField("n", T.IntegerType())])
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = [(r.origin, r.n) for r in decode_messages(df, schema, keep=["i"]).orderBy("i").collect()]
+    none = (None, None)
+    assert got == [('A"B', 3), none, none, (None, 1), none, (None, 2), none, ("C", None), none, none, none]

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import time
+from pathlib import Path
+
 import os
 
 from tarmac.__main__ import _parser, parse_topic
-from tarmac.sources.topics import FileTopic, KafkaTopic, as_text, read_topic, write_topic, write_topic_batch
+from tarmac.sources.topics import (
+    FileTopic, KafkaTopic, as_text, read_topic, read_topic_stream, stream_to_topic, write_topic, write_topic_batch)
+from tarmac.streaming.route_counts import latest_route_counts, start_route_monitor
 
 
 def test_kafka_options():
@@ -30,8 +37,32 @@ def test_file_topic_batches_are_idempotent(spark, scratch_dir):
     topic = FileTopic(os.path.join(scratch_dir, "t"), "flight")
     df = spark.createDataFrame([("1", "a"), (None, "b")], "key string, value string")
     write_topic(df, topic)
-    write_topic_batch(df, topic, 7)
-    write_topic_batch(df, topic, 7)  # a replayed batch replaces its earlier attempt
+    write_topic_batch(df, topic, 7, "/made-up/checkpoint")
+    write_topic_batch(df, topic, 7, "/made-up/checkpoint")  # a replayed batch is not written again
     rows = as_text(read_topic(spark, topic)).collect()
     assert len(rows) == 4 and {r.topic for r in rows} == {"flight"}
     assert sorted((r.key or "", r.value) for r in rows) == [("", "b"), ("", "b"), ("1", "a"), ("1", "a")]
+
+
+def test_two_streams_write_to_one_topic_and_old_files_are_read(spark, scratch_dir):
+    source, sink = FileTopic(f"{scratch_dir}/in", "t"), FileTopic(f"{scratch_dir}/out", "t")
+    for n in range(2):
+        write_topic(spark.createDataFrame([(str(n), "v")], "key string, value string"), source)
+    old = next(str(f) for f in Path(source.path).glob("*.parquet"))
+    os.utime(old, (time.time() - 30 * 86400,) * 2)
+    for n in range(2):
+        stream_to_topic(read_topic_stream(spark, source, max_per_trigger=1), sink, f"{scratch_dir}/c{n}").awaitTermination()
+    assert sorted(r.key for r in as_text(read_topic(spark, sink)).collect()) == ["0", "0", "1", "1"]
+
+
+def test_running_counts_restart_after_the_last_commit_entry_is_lost(spark, scratch_dir):
+    source, sink = FileTopic(f"{scratch_dir}/in", "t"), FileTopic(f"{scratch_dir}/out", "t")
+    message = '{"origin":"AAA","dest":"BBB","predict":"On Time"}'
+    write_topic(spark.createDataFrame([("1", message)], "key string, value string"), source)
+    start_route_monitor(spark, source, sink, f"{scratch_dir}/c1").awaitTermination()
+    shutil.copytree(f"{scratch_dir}/c1", f"{scratch_dir}/copy", ignore=shutil.ignore_patterns("commits", ".*"))
+    Path(f"{scratch_dir}/c1").rename(f"{scratch_dir}/whole")
+    Path(f"{scratch_dir}/copy").rename(f"{scratch_dir}/c1")
+    write_topic(spark.createDataFrame([("2", message)], "key string, value string"), source)
+    start_route_monitor(spark, source, sink, f"{scratch_dir}/c1").awaitTermination()
+    assert [tuple(r)[:3] for r in latest_route_counts(spark, sink).collect()] == [("AAA", "BBB", 2)]
