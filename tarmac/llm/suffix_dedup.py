@@ -116,7 +116,7 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                .mapInArrow(_repeats_in_arrays(length), "doc_id bigint, first int, end int"))
     many = keep(window_rows(docs, _bytes, length, different.where(F.col("paths") > MOST_PATHS)), "windows")
     counted = keep(many.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window"), "counted-windows")
-    return whole.unionByName(sorted_).unionByName(merge_windows(many.join(counted, ["anchor", "window"]), length))
+    return whole.unionByName(sorted_).unionByName(merge_windows(many.join(counted, ["anchor", "window"], "left_semi"), length))
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
