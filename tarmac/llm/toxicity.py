@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,11 +154,14 @@ def _fit(texts: DataFrame, features: np.ndarray, nothing: SeverityModel) -> Seve
         rows.unpersist()
         return nothing
     grade = F.when(~F.col("toxic"), 0).when(F.size("found") > middle, 2).otherwise(1)
-    size = len(features) + 1
-    vector = F.udf(lambda found, step: Vectors.sparse(size, found + [size - 1] * (step == 2), [1.0] * (len(found) + (step == 2))),
-                   Vectors.sparse(1, [], []).__UDT__)
-    steps = (rows.select("found", grade.alias("grade")).withColumn("step", F.explode(F.array(F.lit(1), F.lit(2))))
-             .select(vector("found", "step").alias("features"), (F.col("grade") >= F.col("step")).cast("double").alias("label")))
+    # The second step has a feature of its own, whose weight moves its threshold.
+    count = CountVectorizerModel.from_vocabulary(
+        [str(i) for i in range(len(features))] + ["second step"], "present", "features", binary=True)
+    steps = count.transform(
+        rows.withColumn("step", F.explode(F.array(F.lit(1), F.lit(2))))
+        .select((grade >= F.col("step")).cast("double").alias("label"),
+                F.concat(F.col("found").cast("array<string>"),
+                         F.when(F.col("step") == 2, F.array(F.lit("second step"))).otherwise(F.array().cast("array<string>"))).alias("present")))
     fitted = LogisticRegression(regParam=1e-4, standardization=False, maxIter=60).fit(steps)
     rows.unpersist()
     weights = fitted.coefficients.toArray()
