@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from tarmac.llm.store import keep
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either under one other node or above others, not both."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("under"), F.lit(0).alias("above")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("under"), F.lit(1).alias("above")))).alias("end")).select("end.*")
+    places = ends.groupBy("node").agg((F.sum("under") + F.max("above")).alias("places"))
+    return (places.agg(F.max("places")).first()[0] or 0) <= 1
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every node that has a link.
 
@@ -24,18 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     now = keep(links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         now = keep(small.unionByName(low.select("a", F.col("m").alias("b"))).distinct(), "links")
-        state = tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if state == before:
-            break
-        before = state
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 

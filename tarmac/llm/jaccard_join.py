@@ -196,7 +196,12 @@ def _join_regions(regions: DataFrame, sets: DataFrame, percent: int, test: Calla
     regions = regions.join(counts, "pivot")
     differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("s0", "s1", "s2", "s3"))
     total = F.col("n_shingles") + F.col("other_n_shingles")
-    links = tested = groups = None
+    tested = groups = None
+
+    def grouped(links: DataFrame) -> DataFrame:
+        known = links if groups is None else links.unionByName(groups.toDF("a", "b"))
+        return keep(connected_components(known), "groups")
+
     width = 1
     while largest > 1:
         now = regions.withColumn("group", F.col("id"))
@@ -217,14 +222,12 @@ def _join_regions(regions: DataFrame, sets: DataFrame, percent: int, test: Calla
             near = near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= width)
         near = keep(near.select("a", "b"), "pairs")
         if not test:
-            links = near if links is None else links.unionByName(near)
-            groups = None if links.isEmpty() else keep(connected_components(links), "groups")
+            if not near.isEmpty():
+                groups = grouped(near)
             if first_pivots * width >= largest:
                 break
         elif not near.isEmpty():
-            found = test(near)
-            links = found if links is None else links.unionByName(found)
-            groups = keep(connected_components(links), "groups")
+            groups = grouped(test(near))
             near = near.union(near.select("b", "a"))
             tested = near if tested is None else tested.unionByName(near)
         elif first_pivots * width >= largest:
