@@ -6,7 +6,9 @@ to the pivot that comes first in a fixed order, rare shingles before common
 ones. That gives every document a Voronoi region. By the triangle inequality a
 document within the joining distance shares all but a few of its shingles, so
 its region is among the first few pivots in order. Documents are replicated
-into that window of regions, and any two that link meet in one of them.
+into that window of regions, and any two that link meet in one of them. Long
+documents have a slightly wider window and must meet in several regions, which
+unrelated ones hardly do.
 
 Regions then join recursively. Each round makes some documents of a region its
 pivots and pairs the others with those that a lower bound of the distance lets
@@ -37,8 +39,8 @@ from tarmac.sources.tables import read_table
 CLASS_DOCUMENTS, CLASS_SHINGLES = 2_000, 1_000_000
 #: Cells of the table that tells common shingles from rare ones.
 FREQUENCY_CELLS = 1 << 16
-#: Bits of the second sketch, which only sets with more shingles than LARGE_SET have.
-WIDE_BITS, LARGE_SET = 4096, 300
+#: For every so many shingles, a document lies in one more region and two documents need one more in common.
+SHINGLES_PER_REGION = 50
 
 
 def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
@@ -94,15 +96,9 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
 
     The sketch flips one of 256 bits for each shingle. Two sketches therefore
     differ in at most as many bits as the sets differ in shingles, which rules
-    pairs out without an error. Large sets fill it and have a wider one as well.
+    pairs out without an error.
     """
 
-    def wide(own: np.ndarray) -> bytes | None:
-        if len(own) <= LARGE_SET:
-            return None
-        flips = np.bincount((own >> np.uint64(32) & np.uint64(WIDE_BITS - 1)).astype(np.int64), minlength=WIDE_BITS)
-        return np.packbits((flips & 1).astype(np.uint8)).tobytes()
-
     def describe(block: Block) -> pa.RecordBatch:
         sets = list(shingle_sets(block, size))
         bits = np.array([np.bincount((own >> np.uint64(20) & np.uint64(255)).astype(np.int64), minlength=256) for own in sets])
@@ -110,10 +106,9 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
         return pa.record_batch({
             "doc_id": block.column("doc_id"), "n_shingles": np.array([len(own) for own in sets], np.int64),
             "digest": pa.array([_digest(own) for own in sets], pa.binary()),
-            "wide": pa.array([wide(own) for own in sets], pa.binary()),
             **{f"s{i}": np.ascontiguousarray(sketch[:, i]) for i in range(4)}})
 
-    return docs.mapInArrow(map_blocks(describe), "doc_id bigint, n_shingles bigint, digest binary, wide binary, "
+    return docs.mapInArrow(map_blocks(describe), "doc_id bigint, n_shingles bigint, digest binary, "
                                                  "s0 bigint, s1 bigint, s2 bigint, s3 bigint")
 
 
@@ -126,7 +121,8 @@ def _regions(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Da
         for own in shingle_sets(block, size):
             if len(own):
                 order = levels[(own & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64)] << np.uint64(56) | own >> np.uint64(8)
-                window = np.sort(order)[:len(own) - (len(own) * percent + 99) // 100 + 1]
+                further = len(own) // SHINGLES_PER_REGION
+                window = np.sort(order)[:len(own) - (len(own) * percent + 99) // 100 + 1 + further]
                 pivots.append(window)
                 members.append(np.full(len(window), int.from_bytes(_digest(own)[:8], "big", signed=True)))
         if not pivots:
@@ -138,26 +134,7 @@ def _regions(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Da
                   .where("low <> high").select("pivot"), "shared-pivots")
     member = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("bigint")
     return windows.join(shared, "pivot").distinct().join(
-        classes.withColumn("member", member), "member").drop("member", "digest", "wide")
-
-
-def _close_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, shared) that the wide sketches of large sets do not rule out."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep_pair = np.ones(batch.num_rows, dtype=bool)
-            both = np.flatnonzero(batch["x"].is_valid().to_numpy(False) & batch["y"].is_valid().to_numpy(False))
-            if len(both):
-                x, y = (np.frombuffer(b"".join(batch[c].take(pa.array(both)).to_pylist()), np.uint64) for c in ("x", "y"))
-                differ = np.bitwise_count(x ^ y).reshape(len(both), -1).sum(axis=1, dtype=np.int64)
-                total = (batch["n"].to_numpy(False) + batch["m"].to_numpy(False))[both]
-                keep_pair[both] = differ * (100 + percent) <= total * (100 - percent)
-            yield batch.select(["a", "b", "shared"]).filter(pa.array(keep_pair))
-
-    large = sets.where("wide IS NOT NULL").select("id", "n_shingles", "wide")
-    return (pairs.join(large.toDF("a", "n", "x"), "a", "left").join(large.toDF("b", "m", "y"), "b", "left")
-            .select("a", "b", "shared", "n", "m", "x", "y").mapInArrow(compare, "a bigint, b bigint, shared bigint"))
+        classes.withColumn("member", member), "member").drop("member", "digest")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -183,12 +160,15 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _join_regions(regions: DataFrame, sets: DataFrame, percent: int, test: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+def _join_regions(regions: DataFrame, percent: int, test: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Classes (node, component) of documents that meet in a region and pass ``test``.
 
     ``test`` gets pairs (a, b) that the lower bound lets through, for each
     document those with its nearest pivots first, and returns those that join;
     without a test all of them do. The result is None if nothing joins.
+
+    The last round makes every document a pivot of all its regions, so it sees
+    every region that two documents have in common.
     """
     first_pivots = 16 if test else 256
     counts = keep(regions.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1"), "region-sizes")
@@ -213,10 +193,11 @@ def _join_regions(regions: DataFrame, sets: DataFrame, percent: int, test: Calla
         near = (now.join(pivots, "pivot").where(F.col("group") != F.col("other_group"))
                 .where(100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
                 .where(differ * (100 + percent) <= total * (100 - percent))
-                .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b")).agg(F.count("*").alias("shared")))
+                .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"))
+                .agg(F.count("*").alias("shared"), F.first(F.least("n_shingles", "other_n_shingles")).alias("least"))
+                .where(F.col("shared") > F.floor(F.col("least") / SHINGLES_PER_REGION)))
         if tested is not None:
             near = near.join(tested, ["a", "b"], "left_anti")
-        near = _close_sketches(near, sets, percent)
         if test:
             nearest = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
             near = near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= width)
@@ -279,11 +260,11 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     known = keep(_describe(docs, size), "shingle-counts")
     sets = keep(known.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "wide", "s0", "s1", "s2", "s3"))), "shingle-sets")
+        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "s0", "s1", "s2", "s3"))), "shingle-sets")
     out = known.join(sets.select("digest", "id"), "digest", "left")
     out = out.select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id"))
     regions = keep(_regions(docs, sets, size, percent), "regions")
-    classes = _join_regions(regions, sets, percent)
+    classes = _join_regions(regions, percent)
     if classes is None:
         return out.withColumnRenamed("id", "component_id")
 
@@ -295,7 +276,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     groups = _compare_classes(docs, keep(classes.where("fits").drop("fits"), "small-classes"), size, percent)
     large = classes.where("NOT fits").select(F.col("doc_id").alias("id"))
     if not large.isEmpty():
-        again = _join_regions(keep(regions.join(large, "id"), "large-regions"), sets, percent, lambda pairs: _linked(docs, pairs, size, percent))
+        again = _join_regions(keep(regions.join(large, "id"), "large-regions"), percent, lambda pairs: _linked(docs, pairs, size, percent))
         groups = groups if again is None else groups.unionByName(again)
     return out.join(groups.toDF("id", "found"), "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("found", "id").alias("component_id"))
