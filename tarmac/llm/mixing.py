@@ -2,8 +2,9 @@
 
 Every source gets a target number of words. A source is cut into blocks of
 documents by a hash of their doc_id. Its target is met by whole passes over the
-source and one partial pass that takes blocks in a permuted order; the last
-block is taken in part, down to the word, so a source meets its target exactly.
+source and one partial pass that takes blocks in a permuted order. Documents are
+never cut: of the last block the pass takes as many as come nearest to the
+target, so a source misses its target by half a document at most.
 
 The drawn blocks then go to output shards. A splitting tree halves the shards
 again and again and divides the blocks of each source between the halves by a
@@ -89,8 +90,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
 
     Sources are ordered by code point, null last, and take ``weights`` in turn.
     The first table has doc_id, size, source_size, target, taken, and the
-    document's number of whole ``passes``, its ``source_no`` and ``block``. The
-    second has source_no, block and pass with the ``shard`` they go to. Null
+    document's ``source_no`` and ``block``. The second has source_no, block and pass with the ``shard`` they go to. Words
+    taken are always a multiple of the document's size. Null
     and blank texts have size 0 and nothing taken; rows without doc_id are left
     out; a row that repeats a doc_id counts as a document of its own. The table
     of sources (one row each) is computed on the driver.
@@ -117,9 +118,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
     blocks = keep(blocks, "blocks")
     inside = Window.partitionBy("source_no", "block").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    middle = 2 * F.sum("size").over(inside) - F.col("size")
     plan = (docs_in.join(blocks.select("source_no", "block", "part"), ["source_no", "block"])
-            .withColumn("part", F.least("size", F.greatest(F.lit(0), F.col("part") - F.sum("size").over(inside) + F.col("size"))))
-            .withColumn("taken", F.col("passes") * F.col("size") + F.col("part")))
+            .withColumn("again", (middle < 2 * F.col("part")).cast("bigint"))
+            .withColumn("taken", (F.col("passes") + F.col("again")) * F.col("size")))
 
     drawn = blocks.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes")))).where("pass < passes OR part > 0")
     quotas = {r["source_no"]: r["count"] for r in drawn.groupBy("source_no").count().collect()}
@@ -130,26 +132,20 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
     order = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", "pass", F.lit(seed + 2)), "block", "pass")
     shard_of = (drawn.withColumn("place", F.row_number().over(order)).join(runs, "source_no")
                 .select("source_no", "block", "pass", F.size(F.filter("ends", lambda e: e < F.col("place"))).alias("shard")))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "passes", "source_no", "block"), shard_of
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source_no", "block"), shard_of
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """The mixed corpus: documents with all their columns, in shards and shuffled.
+    """The mixed corpus: whole documents with all their columns, in shards and shuffled.
 
-    A document that the mix takes more than once appears in several rows; of
-    the last document that a source needs, the row holds only the first words.
+    A document that the mix takes more than once appears in several rows.
     """
     plan, shards = plan_mix(docs, weights, seed)
-    units = (plan.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes"))))
-             .withColumn("words", F.when(F.col("pass") < F.col("passes"), F.col("size"))
-                         .otherwise(F.col("taken") - F.col("passes") * F.col("size")))
-             .where("words > 0").join(shards, ["source_no", "block", "pass"])
-             .select("doc_id", "size", "words", "shard", F.xxhash64("doc_id", "pass", F.lit(seed + 3)).alias("place")))
+    units = (plan.where("taken > 0").withColumn("pass", F.explode(F.expr("sequence(0, taken div size - 1)")))
+             .join(shards, ["source_no", "block", "pass"])
+             .select("doc_id", "shard", F.xxhash64("doc_id", "pass", F.lit(seed + 3)).alias("place")))
     mixed = join_few(docs.select("doc_id", F.struct("*").alias("doc")), keep(units, "mix"), "doc_id")
-    first = F.concat_ws(" ", F.expr(r"slice(filter(split(doc.text, '[\\x20\\x09-\\x0D]+'), w -> w <> ''), 1, int(words))"))
-    text = F.when(F.col("words") < F.col("size"), first).otherwise(F.col("doc.text"))
-    return (mixed.repartition("shard").sortWithinPartitions("shard", "place")
-            .select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))
+    return mixed.repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")
 
 
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:

@@ -34,15 +34,18 @@ def test_mix_meets_its_targets(documents, texts):
     plan = {r["doc_id"]: r for r in plan_mix(documents)[0].collect()}
     assert {i: r["size"] for i, r in plan.items()} == {i: len(t.encode().split()) for i, t in texts.items()}
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in plan.values())
-    by_target: dict[float, int] = {}
+    assert all(r["taken"] % r["size"] == 0 for r in plan.values() if r["size"])
+    by_target: dict[float, list] = {}
     for r in plan.values():
-        by_target[r["target"]] = by_target.get(r["target"], 0) + r["taken"]
-    assert all(abs(target - taken) <= 1 for target, taken in by_target.items())
+        by_target.setdefault(r["target"], []).append(r)
+    for target, own in by_target.items():
+        assert abs(target - sum(r["taken"] for r in own)) <= max(r["size"] for r in own) / 2 + 1
     assert {i: r["taken"] for i, r in plan.items()} == {r["doc_id"]: r["taken"] for r in plan_mix(documents)[0].collect()}
     mixed = mix_sources(documents)
     assert mixed.columns == documents.columns
     taken: dict[int, int] = {}
     for r in mixed.collect():
+        assert r["text"] == texts[r["doc_id"]]
         taken[r["doc_id"]] = taken.get(r["doc_id"], 0) + len(r["text"].encode().split())
     assert taken == {i: r["taken"] for i, r in plan.items() if r["taken"]}
 
