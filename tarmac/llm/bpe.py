@@ -79,8 +79,9 @@ def _units(block: Block, special: regex.Pattern | None) -> tuple[np.ndarray, np.
 
 
 def _name(block: Block) -> int:
-    ids = np.asarray(block.column("doc_id").to_numpy(zero_copy_only=False), np.int64)
-    return int.from_bytes(hashlib.blake2b(ids.tobytes() + block.offsets.tobytes(), digest_size=8).digest(), "big", signed=True)
+    """A block's name: its place in the table, so that equal blocks differ, with its doc_ids and text lengths."""
+    rows = [np.asarray(block.column(c).to_numpy(zero_copy_only=False), np.int64).tobytes() for c in ("place", "doc_id")]
+    return int.from_bytes(hashlib.blake2b(b"".join(rows) + block.offsets.tobytes(), digest_size=8).digest(), "big", signed=True)
 
 
 def _hashes(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +107,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, buckets: int | None = None) ->
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     special = added_tokens(tokenizer)
     pattern = regex.compile(b"|".join(regex.escape(t.encode()) for t in special)) if special else None
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=WORD_BLOCK_BYTES):
