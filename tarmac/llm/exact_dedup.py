@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.store import join_few, keep
+from tarmac.llm.store import keep, pick_documents
 from tarmac.llm.text import SPACES
 from tarmac.sources.tables import read_table
 
@@ -153,9 +153,12 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One document of each distinct text, the one with the smallest doc_id, with all its columns."""
+    """One document of each distinct text, the one with the smallest doc_id, with all its columns.
+
+    A row that is repeated with its doc_id stays once.
+    """
     owners = keep(text_owners(docs).select(F.col("keep_id").alias("doc_id")), "text-owners")
-    return join_few(docs, owners, "doc_id", "left_semi")
+    return pick_documents(docs, owners)
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

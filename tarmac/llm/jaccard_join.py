@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components, smallest_linked
-from tarmac.llm.store import join_few, keep
+from tarmac.llm.store import join_few, keep, pick_documents
 from tarmac.llm.text import LOWER_ASCII, Block, combine, map_blocks, words
 from tarmac.sources.tables import read_table
 
@@ -283,9 +283,12 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group that :func:`link_similar` finds, the one with the smallest doc_id."""
+    """One document of each group that :func:`link_similar` finds, the one with the smallest doc_id.
+
+    A row that is repeated with its doc_id stays once.
+    """
     first = keep(link_similar(docs, size, percent).where("doc_id = component_id").select("doc_id"), "group-heads")
-    return join_few(docs, first, "doc_id", "left_semi")
+    return pick_documents(docs, first)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

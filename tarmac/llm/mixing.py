@@ -89,12 +89,13 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
     """How many words of each document the mix takes, and where its blocks go.
 
     Sources are ordered by code point, null last, and take ``weights`` in turn.
-    The first table has doc_id, size, source_size, target, taken, and the
-    document's ``source_no`` and ``block``. The second has source_no, block and pass with the ``shard`` they go to. Words
-    taken are always a multiple of the document's size. Null
-    and blank texts have size 0 and nothing taken; rows without doc_id are left
-    out; a row that repeats a doc_id counts as a document of its own. The table
-    of sources (one row each) is computed on the driver.
+    The first table has doc_id, source, size, source_size, target, taken, and the
+    document's ``source_no`` and ``block``. The second has source_no, block and
+    pass with the ``shard`` they go to. ``taken`` is always a multiple of size.
+    Null and blank texts have size 0 and nothing taken; rows without doc_id are
+    left out; a row that repeats a doc_id counts each time, and rows that share one are
+    taken equally often. The table of sources (one row each) is computed on the
+    driver.
     """
     spark = docs.sparkSession
     sizes = keep(_sizes(docs), "document-sizes")
@@ -110,17 +111,16 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
                                           "passes bigint, rest bigint, blocks bigint")
     spread = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
     docs_in = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
-        "doc_id", "size", "source_no", "source_size", "target", "passes", "rest",
+        "doc_id", sizes["source"], "size", "source_no", "source_size", "target", "passes", "rest",
         F.floor(spread * F.col("blocks")).alias("block"))
     permuted = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", F.lit(seed)), "block")
     blocks = (docs_in.groupBy("source_no", "block", "passes", "rest").agg(F.sum("size").alias("words"))
               .withColumn("part", F.least("words", F.greatest(F.lit(0), F.col("rest") - F.sum("words").over(permuted) + F.col("words")))))
     blocks = keep(blocks, "blocks")
-    inside = Window.partitionBy("source_no", "block").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    middle = 2 * F.sum("size").over(inside) - F.col("size")
+    inside = Window.partitionBy("source_no", "block").orderBy(F.shiftright(F.xxhash64("doc_id", F.lit(seed + 1)), 1))
+    before, until = (F.sum("size").over(inside.rangeBetween(Window.unboundedPreceding, end)) for end in (-1, Window.currentRow))
     plan = (docs_in.join(blocks.select("source_no", "block", "part"), ["source_no", "block"])
-            .withColumn("again", (middle < 2 * F.col("part")).cast("bigint"))
+            .withColumn("again", (F.coalesce(before, F.lit(0)) + until < 2 * F.col("part")).cast("bigint"))
             .withColumn("taken", (F.col("passes") + F.col("again")) * F.col("size")))
 
     drawn = blocks.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes")))).where("pass < passes OR part > 0")
@@ -132,19 +132,21 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
     order = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", "pass", F.lit(seed + 2)), "block", "pass")
     shard_of = (drawn.withColumn("place", F.row_number().over(order)).join(runs, "source_no")
                 .select("source_no", "block", "pass", F.size(F.filter("ends", lambda e: e < F.col("place"))).alias("shard")))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source_no", "block"), shard_of
+    return plan.select("doc_id", "source", "size", "source_size", "target", "taken", "source_no", "block"), shard_of
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17) -> DataFrame:
     """The mixed corpus: whole documents with all their columns, in shards and shuffled.
 
-    A document that the mix takes more than once appears in several rows.
+    A document that the mix takes more than once appears in several rows. Rows
+    that repeat a doc_id are drawn together, each as often as the plan says.
     """
     plan, shards = plan_mix(docs, weights, seed)
     units = (plan.where("taken > 0").withColumn("pass", F.explode(F.expr("sequence(0, taken div size - 1)")))
              .join(shards, ["source_no", "block", "pass"])
-             .select("doc_id", "shard", F.xxhash64("doc_id", "pass", F.lit(seed + 3)).alias("place")))
+             .select("doc_id", "source", "shard", F.xxhash64("doc_id", "pass", F.lit(seed + 3)).alias("place")).distinct())
     mixed = join_few(docs.select("doc_id", F.struct("*").alias("doc")), keep(units, "mix"), "doc_id")
+    mixed = mixed.where(F.col("doc.source").eqNullSafe(F.col("source")))
     return mixed.repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")
 
 

@@ -142,6 +142,14 @@ def test_repeated_strings(documents, texts, monkeypatch, most_paths):
         assert bytes(r["kept"]) == bytes(b for b, g in zip(t, gone) if not g)
 
 
+@pytest.mark.parametrize("operator", [drop_copies, drop_similar])
+def test_repeated_rows_stay_once(documents, operator):
+    once = sorted(r["doc_id"] for r in operator(documents).collect())
+    twice = operator(documents.union(documents))
+    assert twice.columns == documents.columns
+    assert sorted(r["doc_id"] for r in twice.collect()) == once and len(set(once)) == len(once)
+
+
 @pytest.mark.parametrize("operator", [mark_copies, drop_copies, link_similar, drop_similar, drop_passages, drop_repeated_strings])
 def test_empty_tables_give_empty_results(no_documents, operator):
     assert operator(no_documents).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,6 +51,15 @@ def test_mix_meets_its_targets(documents, texts):
     assert taken == {i: r["taken"] for i, r in plan.items() if r["taken"]}
 
 
+def test_repeated_rows_are_mixed_as_often_as_planned(documents):
+    twice = documents.union(documents)
+    want: Counter = Counter()
+    for r in plan_mix(twice)[0].where("size > 0").collect():
+        want[r["doc_id"]] += r["taken"] // r["size"]
+    assert max(want.values()) <= 6
+    assert Counter(r["doc_id"] for r in mix_sources(twice).collect()) == +want
+
+
 def test_encoding_matches_the_tokenizer_and_decodes(documents, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents.write.parquet(str(tmp_path / "docs"))
