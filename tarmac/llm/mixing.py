@@ -110,18 +110,21 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
     sources = spark.createDataFrame(rows, "source string, source_no int, source_size bigint, target double, "
                                           "passes bigint, rest bigint, blocks bigint")
     spread = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    docs_in = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
+    docs_in = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).select(
         "doc_id", sizes["source"], "size", "source_no", "source_size", "target", "passes", "rest",
         F.floor(spread * F.col("blocks")).alias("block"))
+    filled = docs_in.where("size > 0")
     permuted = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", F.lit(seed)), "block")
-    blocks = (docs_in.groupBy("source_no", "block", "passes", "rest").agg(F.sum("size").alias("words"))
+    blocks = (filled.groupBy("source_no", "block", "passes", "rest").agg(F.sum("size").alias("words"))
               .withColumn("part", F.least("words", F.greatest(F.lit(0), F.col("rest") - F.sum("words").over(permuted) + F.col("words")))))
     blocks = keep(blocks, "blocks")
     inside = Window.partitionBy("source_no", "block").orderBy(F.shiftright(F.xxhash64("doc_id", F.lit(seed + 1)), 1))
     before, until = (F.sum("size").over(inside.rangeBetween(Window.unboundedPreceding, end)) for end in (-1, Window.currentRow))
-    plan = (docs_in.join(blocks.select("source_no", "block", "part"), ["source_no", "block"])
+    plan = (filled.join(blocks.select("source_no", "block", "part"), ["source_no", "block"])
             .withColumn("again", (F.coalesce(before, F.lit(0)) + until < 2 * F.col("part")).cast("bigint"))
             .withColumn("taken", (F.col("passes") + F.col("again")) * F.col("size")))
+    columns = ["doc_id", "source", "size", "source_size", "target", "taken", "source_no", "block"]
+    empty = docs_in.where("size = 0").withColumn("taken", F.col("size"))
 
     drawn = blocks.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes")))).where("pass < passes OR part > 0")
     quotas = {r["source_no"]: r["count"] for r in drawn.groupBy("source_no").count().collect()}
@@ -132,7 +135,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
     order = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", "pass", F.lit(seed + 2)), "block", "pass")
     shard_of = (drawn.withColumn("place", F.row_number().over(order)).join(runs, "source_no")
                 .select("source_no", "block", "pass", F.size(F.filter("ends", lambda e: e < F.col("place"))).alias("shard")))
-    return plan.select("doc_id", "source", "size", "source_size", "target", "taken", "source_no", "block"), shard_of
+    return plan.select(columns).unionByName(empty.select(columns)), shard_of
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm.bpe import encode_texts, read_tokenizer
@@ -51,6 +52,13 @@ def test_mix_meets_its_targets(documents, texts):
     assert taken == {i: r["taken"] for i, r in plan.items() if r["taken"]}
 
 
+def test_blank_texts_are_not_gathered_in_one_task(spark):
+    docs = spark.range(4000, numPartitions=4).selectExpr("id AS doc_id", "' ' AS text", "'blank' AS source")
+    plan = plan_mix(docs)[0]
+    assert plan.where("taken = 0").count() == 4000
+    assert plan.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_repeated_rows_are_mixed_as_often_as_planned(documents):
     twice = documents.union(documents)
     want: Counter = Counter()
