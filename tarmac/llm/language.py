@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +34,48 @@ _SCRIPT_FIRST = np.array([first for first, _ in SCRIPTS])
 _SCRIPT = np.array([script for _, script in SCRIPTS])
 
 
-def word_scripts(block: Block, found: Words) -> np.ndarray:
-    """Script of each word, by its first letter outside ASCII or else Latin."""
+@cache
+def _is_letter() -> np.ndarray:
+    """Whether each Unicode code point is a letter."""
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
+
+
+def wide_characters(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and code point of every character outside ASCII."""
     data, n = block.data, len(block.data)
     lead = np.flatnonzero(data >= 0xC0)
-    out = np.zeros(len(found.starts), dtype=np.int64)
     if not len(lead):
-        return out
+        return lead, lead
     follow = [data[np.minimum(lead + j, n - 1)].astype(np.int64) & 0x3F for j in (1, 2, 3)]
     b = data[lead].astype(np.int64)
     point = np.where(b < 0xE0, (b & 0x1F) << 6 | follow[0],
                      np.where(b < 0xF0, (b & 0x0F) << 12 | follow[0] << 6 | follow[1],
                               (b & 0x07) << 18 | follow[0] << 12 | follow[1] << 6 | follow[2]))
+    return lead, np.minimum(point, 0x10FFFF)
+
+
+def word_scripts(block: Block, found: Words) -> np.ndarray:
+    """Script of each word, by its characters outside ASCII or else Latin."""
+    out = np.zeros(len(found.starts), dtype=np.int64)
+    lead, point = wide_characters(block)
+    if not len(lead) or not len(out):
+        return out
     script = _SCRIPT[np.searchsorted(_SCRIPT_FIRST, point, side="right") - 1]
     word = np.searchsorted(found.starts, lead, side="right") - 1
-    np.maximum.at(out, word[word >= 0], script[word >= 0])
+    inside = (word >= 0) & (lead < found.ends[word])
+    np.maximum.at(out, word[inside], script[inside])
     return out
 
 
 def letter_words(block: Block) -> Words:
     """Words of letters and digits that hold at least one letter."""
     found = words(block, LETTERS)
-    letter = np.concatenate([[0], np.cumsum((LETTERS[block.data] >= 0x61))])
-    keep = letter[found.ends] > letter[found.starts]
+    letter = (LETTERS[block.data] >= 0x61) & (block.data < 0x80)
+    lead, point = wide_characters(block)
+    if len(lead):
+        letter[lead] = _is_letter()[point]
+    count = np.concatenate([[0], np.cumsum(letter)])
+    keep = count[found.ends] > count[found.starts]
     return Words(found.hashes[keep], found.starts[keep], found.ends[keep],
                  np.concatenate([[0], np.cumsum(keep)])[found.offsets])
 

@@ -128,6 +128,14 @@ def test_languages_of_plain_and_mixed_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_texts_without_letters_have_no_language(spark):
+    train = spark.createDataFrame([("the thing “—” …", "aa"), ("при вет", "cc")], "text string, lang string")
+    docs = [(1, "— – …"), (2, "“ ” « »"), (3, "。、「」"), (4, "🙂 🎉"), (5, "— при 。"), (6, "the 。 —")]
+    found = identify_languages(spark.createDataFrame(docs, "doc_id bigint, text string"), fit_language_model(train)).collect()
+    assert {r["doc_id"]: (r["lang_pred"], r["score"]) for r in found} == {
+        **{i: ("und", 0.0) for i in (1, 2, 3, 4)}, 5: ("cc", 1.0), 6: ("aa", 1.0)}
+
+
 def labelled(spark, marked: bool = True):
     """Made-up texts of which every fourth holds made-up insults."""
     rng = random.Random(6)
