@@ -148,7 +148,7 @@ def best_path(scores: np.ndarray, offsets: np.ndarray, switch: float = SWITCH) -
     order = np.argsort(-lengths, kind="stable")
     first, left = offsets[:-1][order], lengths[order]
     running = np.searchsorted(-left, -np.arange(left[0] if len(left) else 0), side="left")
-    came = np.zeros((n, k), dtype=np.int8)
+    came = np.zeros((n, k), dtype=np.int16)
     total = np.zeros((len(order), k))
     for step, m in enumerate(running):
         at = first[:m] + step
@@ -158,7 +158,7 @@ def best_path(scores: np.ndarray, offsets: np.ndarray, switch: float = SWITCH) -
         change = now < leap
         came[at] = np.where(change, best[:, None], np.arange(k))
         total[:m] = np.where(change, leap, now) + scores[at]
-    path = np.zeros(n, dtype=np.int8)
+    path = np.zeros(n, dtype=np.int16)
     state = total.argmax(axis=1)
     for step in range(len(running) - 1, -1, -1):
         m = running[step]

@@ -110,6 +110,12 @@ def test_viterbi_prefers_long_spans():
     assert best_path(scores, np.array([0, 7, 7, 8]), switch=6).tolist() == [0, 0, 0, 0, 1, 1, 1, 1]
 
 
+def test_viterbi_tells_many_languages_apart():
+    scores = np.zeros((4, 300))
+    scores[[0, 1, 2, 3], [200, 200, 299, 299]] = 20
+    assert best_path(scores, np.array([0, 4]), switch=6).tolist() == [200, 200, 299, 299]
+
+
 def made_up_text(rng: random.Random, stems: str, n: int = 40) -> str:
     return " ".join(rng.choice(stems.split()) + rng.choice(stems.split()) for _ in range(n))
 
