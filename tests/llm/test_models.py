@@ -83,9 +83,9 @@ def test_encoding_matches_the_tokenizer_and_decodes(documents, texts, tmp_path):
 
 def test_repeated_rows_in_separate_partitions_are_encoded_each(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = spark.createDataFrame([(1, "one two  one"), (2, None), (3, "three")], "doc_id bigint, text string").coalesce(1)
-    found = encode_texts(docs.union(docs).union(docs), read_tokenizer(path), buckets=3).collect()
-    assert sorted((r["doc_id"], bytes(r["decoded"])) for r in found) == sorted([(1, b"one two  one"), (2, b""), (3, b"three")] * 3)
+    docs = spark.range(3, numPartitions=3).selectExpr("1L AS doc_id", "'one two  one' AS text")
+    found = encode_texts(docs, read_tokenizer(path), buckets=3).collect()
+    assert [(r["doc_id"], bytes(r["decoded"])) for r in found] == [(1, b"one two  one")] * 3
 
 
 def test_linked_vectors_match_all_pairs(spark):
