@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from data_folder import data_root
 from tarmac.plans import messaging, reports
 
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folder import data_root
 from tarmac.plans import reports as R
 from oracle import duck
 
