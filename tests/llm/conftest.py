@@ -53,3 +53,8 @@ def texts():
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture()
+def rng():
+    return random.Random(5)
