@@ -12,13 +12,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.functions.messages import decode_messages
-from tarmac.plans.messaging import publish
+from tarmac.plans.messaging import _decode_ctes, publish
 from tarmac.plans.modeling import obtain_status_model
 from tarmac.schemas import PREDICTION_SCHEMA, SCHEDULE_FIELDS
-from tarmac.sources.tables import FLIGHT_TOPIC, PREDICTION_TOPIC, flights, table_path
+from tarmac.sources.tables import FLIGHT_TOPIC, PREDICTION_ARRIVALS, PREDICTION_TOPIC, flights, table_path
 from tarmac.sources.topics import FileTopic, Topic, read_topic
 from tarmac.storage import work_dir
+from tarmac.streaming import hourly_counts as HC
 from tarmac.streaming import route_counts as RC
+from tarmac.streaming.route_counts import ROUTE_MESSAGE_SCHEMA
 from tarmac.streaming.scoring import start_stream_scoring
 
 
@@ -67,6 +69,24 @@ def route_update_log(spark: SparkSession, root: str) -> DataFrame:
     return RC.route_update_log(spark, _monitor(spark, root))
 
 
+ROUTE_COUNTS_BY_HOUR_SQL = "WITH" + _decode_ctes("prediction_arrivals", ROUTE_MESSAGE_SCHEMA) + """
+SELECT date_trunc('hour', timestamp) AS hour, origin, dest, count(origin) AS flight_count,
+       count(*) FILTER (WHERE predict = 'On Time') AS ontime_count,
+       count(*) FILTER (WHERE predict = 'Delayed > 60 Mins') AS delayed_60_count,
+       count(*) FILTER (WHERE predict = 'Delayed > 15 Mins') AS delayed_15_count,
+       count(*) FILTER (WHERE predict = 'Cancel or Diverted') AS cancel_diverted_count
+FROM dec GROUP BY ALL
+"""
+
+
+def route_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Final per-route totals for each hour in which predictions were produced, late ones included."""
+    base = work_dir(spark, "hourly-monitor")
+    sink = FileTopic(f"{base}/hourly-counts", "hourly_route_count")
+    HC.start_hourly_monitor(spark, FileTopic(table_path(root, PREDICTION_ARRIVALS)), sink, f"{base}/checkpoint").awaitTermination()
+    return HC.latest_hourly_counts(spark, sink)
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_topic(spark: SparkSession, model: PipelineModel, source: Topic, base: str,

@@ -8,6 +8,7 @@ FLIGHT_RECORDS = "flight_records"
 FLIGHT_CSV_LINES = "flight_csv_lines"
 FLIGHT_TOPIC = "flight_topic"
 PREDICTION_TOPIC = "prediction_topic"
+PREDICTION_ARRIVALS = "prediction_arrivals"
 
 
 def table_path(root: str, name: str) -> str:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flight_records", "flight_csv_lines", "flight_topic", "prediction_topic"]
+TABLES = ["flight_records", "flight_csv_lines", "flight_topic", "prediction_topic", "prediction_arrivals"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
