@@ -12,7 +12,8 @@ Decoding rules (matching what a publisher writing pandas or Spark JSON emits):
 
 Integer fields are parsed as doubles and narrowed afterwards, because Spark's
 JSON reader rejects ``1200.0`` for an integer field and, worse, drops the whole
-record when one integer field mismatches.
+record when one integer field mismatches. String fields are parsed as variants,
+which remember what kind of value they were.
 """
 
 from __future__ import annotations
@@ -31,11 +32,16 @@ _LONG_LIMIT = 2.0**63
 def _parse_type(dt: T.DataType) -> T.DataType:
     if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return T.DoubleType()
+    if isinstance(dt, T.StringType):
+        return T.VariantType()
     return dt
 
 
 def _narrow(c: Column, dt: T.DataType) -> Column:
-    """Keep a parsed double only when it is integral and fits the target type."""
+    """Keep a parsed value only when it is of the target type: a double that is
+    integral and in range, or a text (Spark would turn any value into text)."""
+    if isinstance(dt, T.StringType):
+        return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
     if isinstance(dt, T.IntegerType):
         ok = (c == F.floor(c)) & (c >= F.lit(_INT_MIN)) & (c <= F.lit(_INT_MAX))
         return F.when(ok, c.cast("int"))
@@ -53,19 +59,23 @@ def _parse_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, _parse_type(f.dataType), True) for f in schema.fields])
 
 
-def _parse_one(text: Column, dt: T.DataType) -> Column:
-    """The one JSON value that ``text`` holds, else NULL.
+def _parse_object(text: Column, dt: T.DataType) -> Column:
+    """The one JSON object that ``text`` holds, else NULL.
 
-    The text is parsed as the only element of an array: Spark's reader stops
-    after the first complete value, so it would not notice text behind it.
+    Spark's reader stops after the first complete value and would not notice text
+    behind it. So the text is parsed as the only element of an array and must end
+    with the object. Text with ``}`` before ``]`` may close that array early: it
+    must also parse as the only field of an object.
     """
     many = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(dt), JSON_OPTIONS)
-    return F.element_at(F.transform(F.array(many), lambda m: F.when(F.size(m) == 1, F.get(m, F.lit(0)))), 1)
+    nested = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v map<string,string>", JSON_OPTIONS)
+    whole = text.rlike(r"\}\s*$") & (~text.rlike(r"\}\s*\]") | nested["v"].isNotNull())
+    return F.element_at(F.transform(F.array(many), lambda m: F.when(whole & (F.size(m) == 1), F.get(m, F.lit(0)))), 1)
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as one JSON object (false for NULL)."""
-    parsed = _parse_one(text, T.MapType(T.StringType(), T.StringType()))
+    parsed = _parse_object(text, T.MapType(T.StringType(), T.StringType()))
     return F.coalesce(F.trim(text).startswith("{") & parsed.isNotNull(), F.lit(False))
 
 
@@ -81,27 +91,13 @@ def decode_messages(df: DataFrame, schema: T.StructType, keep: list[str] | tuple
     filters on the decoded fields through a generator, which would otherwise
     copy the parse into every field reference of the pushed condition.
     """
-    text = F.col(value).cast("string")
-    parsed = _parse_one(text, _parse_schema(schema))
+    parsed = _parse_object(F.col(value).cast("string"), _parse_schema(schema))
     front = [F.col(c) for c in keep]
     if key is not None:
         front.append(F.col(key).cast("string").alias(key))
-    # Spark turns any scalar into text for a string field. The few messages in
-    # which a string field does not start with a quote are looked at again.
-    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    other = '"(' + "|".join(strings) + r')"\s*:\s*[^"\sn]'
-    odd = F.when(text.rlike(other), F.try_parse_json(text)) if strings else F.lit(None)
-    staged = df.select(*front, odd.alias("_odd"), F.inline_outer(F.array(parsed)))
+    staged = df.select(*front, F.inline_outer(F.array(parsed)))
     carried = list(keep) + ([key] if key else [])
-
-    def field(f: T.StructField) -> Column:
-        c = _narrow(F.col(f.name), f.dataType)
-        if f.name in strings:
-            kind = F.schema_of_variant(F.variant_get("_odd", f"$.{f.name}", "variant"))
-            c = F.when(F.col("_odd").isNull() | (kind == "STRING"), c)
-        return c.alias(f.name)
-
-    return staged.select(*carried, *[field(f) for f in schema.fields])
+    return staged.select(*carried, *[_narrow(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def encode_json(columns: list[str] | None = None, keep_nulls: bool = False) -> Column:

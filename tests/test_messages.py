@@ -72,9 +72,11 @@ def test_only_whole_objects_and_text_fields_decode(spark):
     # Made-up messages, most of them deliberately broken.
     good = '{"origin":"A\\"B","n":3.0}'
     values = [good, good + " x", good + "," + good, '{"origin":12,"n":1}', '{"origin":true}', '{"origin":{"a":1},"n":2}',
-              '{"origin":"A","n":NaN}', '{"x":{"origin":5},"origin":"C"}', "[" + good + "]", "", None]
+              '{"origin":"A","n":NaN}', '{"x":{"origin":5},"origin":"C"}', "[" + good + "]", "", None,
+              good + "] x", good + "],[" + good, good + "}, {}", '{"x":[{"y":1} ],"origin":"D"} ', '{"origin":"A","origin":12}', '{"origin":12,"origin":"E"}']
     schema = T.StructType([T.StructField("origin", T.StringType()), T.StructField("n", T.IntegerType())])
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
     got = [(r.origin, r.n) for r in decode_messages(df, schema, keep=["i"]).orderBy("i").collect()]
     none = (None, None)
-    assert got == [('A"B', 3), none, none, (None, 1), none, (None, 2), none, ("C", None), none, none, none]
+    assert got == [('A"B', 3), none, none, (None, 1), none, (None, 2), none, ("C", None), none, none, none,
+                   none, none, none, ("D", None), none, ("E", None)]

@@ -55,7 +55,8 @@ def test_messages_are_parsed_once(spark, root):
     df = messaging.rejected_flight_messages(spark, root)
     plan = plan_of(df)
     assert "Generate" in plan
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json") == 2  # the other one is for text that could end an object early
 
 
 def test_top_k_is_not_a_full_sort(spark, root):
