@@ -7,7 +7,7 @@ partial aggregate and never collects rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schemas import STATUS_TEXTS
@@ -17,6 +17,23 @@ def _correct():
     return F.col("status") == F.col("prediction")
 
 
+#: The smallest probability that a log loss counts with.
+LEAST_PROBABILITY = 1e-15
+
+
+def surprise(probability: Column) -> Column:
+    """What a row adds to the log loss if its true status was given this probability."""
+    return -F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))
+
+
+def constant_log_loss(learnt: list[Column], judged: list[Column]) -> Column:
+    """The log loss of giving every row the shares of the statuses in other rows, from
+    the counts of each status in those rows (``learnt``) and in the judged ones; NULL without rows."""
+    total, rows = (sum(counts[1:], counts[0]) for counts in (learnt, judged))
+    losses = [n * surprise(F.coalesce(F.try_divide(k, total), F.lit(0.0))) for k, n in zip(learnt, judged)]
+    return F.try_divide(sum(losses[1:], losses[0]), rows)
+
+
 def misclassified(df: DataFrame) -> DataFrame:
     """Rows whose prediction differs from the label."""
     return df.filter(F.col("status") != F.col("prediction"))

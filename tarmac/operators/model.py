@@ -14,11 +14,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,16 @@ class ModelParams:
 LIGHT_L2 = ModelParams(max_iter=50, reg=0.01, elastic_net=0.0)
 
 
+@dataclass(frozen=True)
+class TreeParams:
+    """Decision-tree settings."""
+
+    max_depth: int = 5
+
+    def tag(self) -> str:
+        return f"tree{self.max_depth}"
+
+
 def category_indexer() -> StringIndexer:
     """One indexer for all three category columns: most frequent value 0,
     ties alphabetical, unseen or NULL values get the dictionary size."""
@@ -69,14 +79,25 @@ def status_pipeline(params: ModelParams = ModelParams(), label: str = "status")
     return Pipeline(stages=[category_indexer(), feature_assembler(), lr])
 
 
-def fit_status_model(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
+def fit_tree(train: DataFrame, params: TreeParams = TreeParams()) -> PipelineModel:
+    """The same pipeline with a decision tree, which takes codes as categories: it
+    needs a bin for each code of the largest dictionary, so that is fitted first."""
+    indexer = fit_category_indexer(train)
+    bins = max([32, *(len(labels) + 1 for labels in indexer.labelsArray)])
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol="status", maxDepth=params.max_depth, maxBins=bins)
+    features = feature_assembler()
+    return PipelineModel([indexer, features, tree.fit(features.transform(indexer.transform(train)))])
+
+
+def fit_status_model(train: DataFrame, params: ModelParams | TreeParams = ModelParams()) -> PipelineModel:
     """Fit dictionaries and classifier on the training rows only.
 
     The indexer makes one pass over the nine schedule columns; the logistic
     regression caches its own feature vectors (memory and disk) for its
     iterations, so the source is scanned twice in all and nothing is cached twice.
     """
-    return status_pipeline(params).fit(train.select(*SCHEDULE_FIELDS, "status"))
+    train = train.select(*SCHEDULE_FIELDS, "status")
+    return fit_tree(train, params) if isinstance(params, TreeParams) else status_pipeline(params).fit(train)
 
 
 def fit_category_indexer(train: DataFrame) -> StringIndexerModel:
@@ -123,6 +144,11 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,
     return scored
 
 
+def status_probability() -> Column:
+    """The probability that a scored row's model gives to the row's true status."""
+    return F.get(vector_to_array("probability"), F.col("status"))
+
+
 def decode_prediction(df: DataFrame, col: str = "prediction", keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns, the schedule, the numeric prediction and its display
     text ``predict``; a value outside 0..3 decodes to NULL."""

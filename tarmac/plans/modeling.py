@@ -85,8 +85,9 @@ def scored_cleaned(spark: SparkSession, root: str, model: PipelineModel | None =
 
 def training_report(scored: DataFrame, class_detail: bool = False) -> DataFrame:
     """One aggregation pass: split sizes, training share, test and overall
-    accuracy and, with ``class_detail``, the test split's majority-class share
-    and the number of distinct classes predicted on it."""
+    accuracy and, with ``class_detail``, the test split's majority-class share,
+    the number of distinct classes predicted on it, and its log loss beside that of
+    the training rows' class shares."""
     correct = F.col("status") == F.col("prediction")
     test = ~F.col("is_train")
     aggs = [
@@ -98,7 +99,9 @@ def training_report(scored: DataFrame, class_detail: bool = False) -> DataFrame:
     if class_detail:
         for k in range(4):
             aggs += [F.count_if(test & (F.col("status") == k)).alias(f"_s{k}"),
+                     F.count_if(~test & (F.col("status") == k)).alias(f"_t{k}"),
                      F.count_if(test & (F.col("prediction") == float(k))).alias(f"_p{k}")]
+        aggs.append(F.avg(F.when(test, E.surprise(M.status_probability()))).alias("_loss"))
     agg = scored.agg(*aggs)
     total = F.col("train_rows") + F.col("test_rows")
     cols = [
@@ -111,7 +114,8 @@ def training_report(scored: DataFrame, class_detail: bool = False) -> DataFrame:
         biggest = F.greatest(*[F.col(f"_s{k}") for k in range(4)])
         cols.append(F.try_divide(biggest.cast("double"), F.col("test_rows")).alias("majority_share"))
         used = sum((F.when(F.col(f"_p{k}") > 0, 1).otherwise(0) for k in range(4)), F.lit(0))
-        cols.append(used.cast("int").alias("classes_predicted"))
+        cols += [used.cast("int").alias("classes_predicted"), F.col("_loss").alias("test_log_loss"),
+                 E.constant_log_loss(*([F.col(f"{c}{k}") for k in range(4)] for c in ("_t", "_s"))).alias("baseline_log_loss")]
     return agg.select(*cols)
 
 
@@ -168,11 +172,53 @@ def train_delay_model(spark: SparkSession, root: str, params: M.ModelParams = M.
 def train_delay_model_late_positive(spark: SparkSession, root: str) -> DataFrame:
     """Late-positive labels with light L2 regularisation: a model that learns
     more than the majority class, with the majority share and the number of
-    distinct predicted classes on the test split for comparison."""
+    distinct predicted classes on the test split for comparison. Where one class is
+    the likeliest for every schedule, learning shows in the log loss alone."""
     model, cleaned = _train_and_save(spark, root, M.LIGHT_L2, LATE_POSITIVE_SIGN, None)
     return training_report(model.transform(cleaned), class_detail=True)
 
 
+# ----------------------------------------------------------------- selection
+
+CANDIDATES: dict[str, M.ModelParams | M.TreeParams] = {"default": M.ModelParams(), "light": M.LIGHT_L2, "tree": M.TreeParams()}
+
+#: Seed and share of the second split, which holds validation rows back from the training rows.
+VALIDATION_SEED, VALIDATION_SHARE = 43, 0x3333 / 0x10000  # a fifth
+
+
+def select_status_model(training: DataFrame, path: str, candidates: dict[str, M.ModelParams | M.TreeParams] | None = None) -> DataFrame:
+    """Fit each candidate on most of the training rows and compare them on the others.
+
+    The rows are labelled, cleaned and have their ``source_row``. The candidate with
+    the smallest log loss on the validation rows (the first one, if several have it
+    or there are no such rows) is fitted again on all training rows and becomes the
+    current model under ``path``. Returns one row per candidate.
+    """
+    candidates = candidates or CANDIDATES
+    flagged = with_split(training, SOURCE_ROW, VALIDATION_SEED, VALIDATION_SHARE, "validation")
+    fit_rows, validation = flagged.where("not validation"), flagged.where("validation")
+    counts = flagged.agg(*(F.count_if((F.col("status") == k) & (F.col("validation") == held)).alias(f"{name}{k}")
+                           for name, held in (("fit", False), ("held", True)) for k in range(len(STATUS_TEXTS))))
+    fit, held = ([F.col(f"{name}{k}") for k in range(len(STATUS_TEXTS))] for name in ("fit", "held"))
+    sizes = counts.select(sum(fit[1:], fit[0]), sum(held[1:], held[0]), E.constant_log_loss(fit, held)).first()
+    found = []
+    for name, params in candidates.items():
+        scored = M.fit_status_model(fit_rows, params).transform(validation)
+        accuracy, loss = scored.agg(F.avg((F.col("status") == F.col("prediction")).cast("double")), F.avg(E.surprise(M.status_probability()))).first()
+        found.append((name, sizes[0], sizes[1], accuracy, loss, sizes[2]))
+    best = min(found, key=lambda row: float("inf") if row[4] is None else row[4])[0]
+    M.save_model_version(M.fit_status_model(training, candidates[best]), path)
+    return training.sparkSession.createDataFrame(
+        [(*row, row[0] == best) for row in found],
+        "model string, fit_rows bigint, validation_rows bigint, accuracy double, log_loss double, baseline_log_loss double, selected boolean")
+
+
+def select_delay_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Compare two regressions and a decision tree on held-out training flights; the best one is saved in a place of its own."""
+    cleaned = cleaned_flights(spark, root, LATE_POSITIVE_SIGN)
+    return select_status_model(cleaned.where("is_train"), path or stable_dir(spark, "selected-status-model", table_path(root, FLIGHT_RECORDS)))
+
+
 # ------------------------------------------------------------- dictionaries
 
 CATEGORY_INDEX_SQL = LABELLED_FLIGHTS_SQL + """

@@ -92,3 +92,42 @@ def test_rows_scored_alone_match_the_pipeline(spark, table, model):
     a = {r.source_row: r.alone_prediction for r in alone.collect()}
     b = {r.source_row: r.prediction for r in piped.collect()}
     assert a == b and len(set(a.values())) >= 3
+
+
+def test_log_losses_equal_numpy(spark, table):
+    from pyspark.sql import functions as F
+    from tarmac.plans.modeling import training_report
+
+    split = table.withColumn("is_train", F.col("source_row") % 4 != 0)
+    scored = M.fit_status_model(split.where("is_train"), M.LIGHT_L2).transform(split)
+    report = training_report(scored, class_detail=True).first()
+    rows = scored.select("status", "is_train", "probability").collect()
+    held = [r for r in rows if not r.is_train]
+    shares = np.bincount([r.status for r in rows if r.is_train], minlength=4) / sum(r.is_train for r in rows)
+    assert report.test_log_loss == pytest.approx(np.mean([-np.log(max(r.probability[r.status], 1e-15)) for r in held]))
+    assert report.baseline_log_loss == pytest.approx(np.mean([-np.log(max(shares[r.status], 1e-15)) for r in held]))
+    assert report.test_log_loss < report.baseline_log_loss - 0.1
+
+
+def test_selection_keeps_the_best_candidate(spark, table, scratch_dir):
+    from tarmac.plans.modeling import select_status_model
+
+    path = os.path.join(scratch_dir, "selected")
+    # Without cancelled flights the classes are ranges of the hour, which a tree tells apart best.
+    table = table.where("status < 3")
+    rows = {r.model: r for r in select_status_model(table, path).collect()}
+    assert list(rows) == ["default", "light", "tree"]
+    assert {(r.fit_rows + r.validation_rows, r.baseline_log_loss > 0) for r in rows.values()} == {(table.count(), True)}
+    assert [r.model for r in rows.values() if r.selected] == [min(rows, key=lambda m: rows[m].log_loss)] == ["tree"]
+    kept = M.load_current_model(path)
+    assert "DecisionTree" in type(kept.stages[-1]).__name__
+    assert M.score(kept, table).where("prediction = 2").count() > 0
+
+
+def test_selection_without_validation_rows_takes_the_first(spark, table, scratch_dir):
+    from tarmac.functions.split import keyed_split_expr
+    from tarmac.plans.modeling import VALIDATION_SEED, VALIDATION_SHARE, select_status_model
+
+    fit_only = table.where(~keyed_split_expr("source_row", VALIDATION_SEED, VALIDATION_SHARE))
+    rows = select_status_model(fit_only, os.path.join(scratch_dir, "m"), {"a": M.TreeParams(1), "b": M.TreeParams(2)}).collect()
+    assert [(r.model, r.validation_rows, r.log_loss, r.selected) for r in rows] == [("a", 0, None, True), ("b", 0, None, False)]
