@@ -12,11 +12,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.functions.messages import decode_messages
-from tarmac.plans.messaging import _decode_ctes, publish
+from tarmac.plans.messaging import _decode_ctes, publish, schedule_messages
 from tarmac.plans.modeling import obtain_status_model
 from tarmac.schemas import PREDICTION_SCHEMA, SCHEDULE_FIELDS
 from tarmac.sources.tables import FLIGHT_TOPIC, PREDICTION_ARRIVALS, PREDICTION_TOPIC, flights, table_path
-from tarmac.sources.topics import FileTopic, Topic, read_topic
+from tarmac.sources.topics import DEFAULT_MAX_FILES_PER_TRIGGER, MAX_FILE_AGE, FileTopic, Topic, read_topic, stream_to_topic
 from tarmac.storage import work_dir
 from tarmac.streaming import hourly_counts as HC
 from tarmac.streaming import route_counts as RC
@@ -43,6 +43,20 @@ def decode_predictions(spark: SparkSession, topic: Topic) -> DataFrame:
     return decode_messages(read_topic(spark, topic), PREDICTION_SCHEMA, key="key")
 
 
+# ---------------------------------------------------------------- publish
+
+def publish_appended(spark: SparkSession, table: str, topic: Topic, checkpoint: str) -> None:
+    """Publish the schedules of all flights that were appended to the Parquet folder
+    ``table`` since the last run with this ``checkpoint``; what a row holds does not matter.
+
+    The table's files are read as a stream, so progress is kept with the topic's
+    batches: a run repeated after a failure skips no row.
+    """
+    appended = (spark.readStream.schema(spark.read.parquet(table).schema).option("maxFileAge", MAX_FILE_AGE)
+                .option("maxFilesPerTrigger", str(DEFAULT_MAX_FILES_PER_TRIGGER)).parquet(table))
+    stream_to_topic(schedule_messages(appended), topic, checkpoint).awaitTermination()
+
+
 # ---------------------------------------------------------------- monitor
 
 def _monitor(spark: SparkSession, root: str, max_per_trigger: int | None = None) -> FileTopic:

@@ -11,7 +11,8 @@ is backend-agnostic. Stream writers go through ``foreachBatch`` for file
 topics: each micro-batch lands in its own ``stream=<id>/batch=<id>`` folder,
 where the stream is named after its checkpoint, so several streams can write to
 one topic. A batch replayed after a failure finds its committed attempt and is
-not written again. The Kafka sink is at-least-once.
+not written again. The Kafka sink is at-least-once. (partition, offset) is unique
+in a file topic, and later writes to a partition have higher offsets.
 """
 
 from __future__ import annotations
@@ -110,13 +111,35 @@ def as_text(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- writing
 
+#: Bits of an offset that count the messages of one write to a partition; the others number the write.
+_WRITE_BITS = 33
+
+
+def _claim_write(spark: SparkSession, topic: FileTopic) -> int:
+    """The number of a new write to the topic, above those of all writes before it.
+
+    A number belongs to the writer that creates its empty file, so writers side by
+    side get different ones. Writes that fail leave a gap in the offsets.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{topic.path.rstrip('/')}/_writes")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    number = max((int(f.getPath().getName()) for f in fs.listStatus(folder)), default=-1) + 1
+    while not fs.createNewFile(hadoop.Path(folder, str(number))):
+        number += 1
+    return number
+
+
 def _file_rows(df: DataFrame, topic: FileTopic) -> DataFrame:
-    """Messages in the file layout: Kafka's columns, offsets unique per write."""
+    """Messages in the file layout: Kafka's columns. Within a partition, offsets are
+    above those of all earlier writes."""
+    first = _claim_write(df.sparkSession, topic) << _WRITE_BITS
     return df.select(
         _binary("key").alias("key"), _binary("value").alias("value"),
         F.lit(topic.name).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _WRITE_BITS) - 1)) + F.lit(first)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

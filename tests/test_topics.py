@@ -66,3 +66,28 @@ def test_running_counts_restart_after_the_last_commit_entry_is_lost(spark, scrat
     write_topic(spark.createDataFrame([("2", message)], "key string, value string"), source)
     start_route_monitor(spark, source, sink, f"{scratch_dir}/c1").awaitTermination()
     assert [tuple(r)[:3] for r in latest_route_counts(spark, sink).collect()] == [("AAA", "BBB", 2)]
+
+
+def test_offsets_go_on_from_write_to_write(spark, scratch_dir):
+    topic = FileTopic(f"{scratch_dir}/t", "t")
+    for n in range(3):
+        rows = spark.range(10).selectExpr(f"'{n}' AS key", "CAST(id AS STRING) AS value").repartition(3)
+        write_topic(rows, topic) if n % 2 else write_topic_batch(rows, topic, 0, f"/made-up/{n}")
+    got = sorted((r.partition, r.offset, r.key) for r in as_text(read_topic(spark, topic)).collect())
+    assert len({r[:2] for r in got}) == 30
+    for partition in range(3):
+        keys = [key for p, _, key in got if p == partition]
+        assert keys == sorted(keys) and set(keys) == {"0", "1", "2"}
+
+
+def test_appended_rows_are_published_once(spark, scratch_dir):
+    from tarmac.plans.streams import publish_appended
+    from tarmac.schemas import FLIGHT_TABLE_SCHEMA
+
+    topic, table = FileTopic(f"{scratch_dir}/t", "t"), f"{scratch_dir}/flights"
+    for numbers in ([5, 5], [1, 5], []):
+        rows = [(n, *[None] * (len(FLIGHT_TABLE_SCHEMA) - 1)) for n in numbers]
+        spark.createDataFrame(rows, FLIGHT_TABLE_SCHEMA).write.mode("append").parquet(table)
+        publish_appended(spark, table, topic, f"{scratch_dir}/c")
+        publish_appended(spark, table, topic, f"{scratch_dir}/c")
+    assert sorted(r.key for r in as_text(read_topic(spark, topic)).collect()) == ["1", "5", "5", "5"]
