@@ -24,7 +24,7 @@ LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
 #: Lower-case letters and digits only: other ASCII bytes separate words.
 LETTERS = np.array([b if b >= 128 or chr(b).isalnum() else 0x20 for b in LOWER_ASCII], dtype=np.uint8)
 
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 512 * 1024
 _U = np.uint64
 _K1, _K2, _K3 = _U(0x9E3779B97F4A7C15), _U(0xC2B2AE3D27D4EB4F), _U(0xD6E8FEB86659FD93)
 _BYTE_CODE = np.random.RandomState(7).randint(1, 2**62, 256).astype(np.uint64) * _U(2) + _U(1)
