@@ -12,8 +12,8 @@ unrelated ones hardly do.
 
 Regions then join recursively. Each round makes some documents of a region its
 pivots and pairs the others with those that a lower bound of the distance lets
-through. Paired documents become one class, and only regions that still hold
-several classes go on, with eight times as many pivots. A group of many near
+through. Paired documents become one class, and only documents of regions that
+still hold several classes go on, with eight times as many pivots. A group of many near
 copies thus costs a few pairs a document, not one for every two. Documents of
 different classes cannot link. A class that fits one task is compared there in
 full; in a larger one the same rounds run again, and this time only documents
@@ -112,8 +112,18 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                                                  "s0 bigint, s1 bigint, s2 bigint, s3 bigint")
 
 
+def _region_lists(rows: DataFrame, about: DataFrame, key: str) -> DataFrame:
+    """The rows of ``about``, each with the list ``regions`` of its pivots and these regions' ``members``.
+
+    ``rows`` has ``pivot`` and ``key``; regions with one member are left out.
+    """
+    sizes = rows.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1")
+    lists = rows.join(sizes, "pivot").groupBy(key).agg(F.collect_list(F.struct("pivot", "members")).alias("regions"))
+    return keep(lists.join(about, key), "region-lists")
+
+
 def _regions(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Which different shingle sets meet in which pivot's region."""
+    """Which different shingle sets meet in which pivot's region: a row per set with the list of its regions."""
     levels = _frequency_levels(docs, size)
 
     def replicate(block: Block) -> pa.RecordBatch | None:
@@ -133,8 +143,7 @@ def _regions(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Da
     shared = keep(windows.groupBy("pivot").agg(F.min("member").alias("low"), F.max("member").alias("high"))
                   .where("low <> high").select("pivot"), "shared-pivots")
     member = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("bigint")
-    return windows.join(shared, "pivot").distinct().join(
-        classes.withColumn("member", member), "member").drop("member", "digest")
+    return _region_lists(keep(windows.join(shared, "pivot").distinct(), "regions"), classes.withColumn("member", member).drop("digest"), "member")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -160,37 +169,43 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _join_regions(regions: DataFrame, percent: int, test: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+def _join_regions(sets: DataFrame, percent: int, test: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Classes (node, component) of documents that meet in a region and pass ``test``.
 
-    ``test`` gets pairs (a, b) that the lower bound lets through, for each
-    document those with its nearest pivots first, and returns those that join;
-    without a test all of them do. The result is None if nothing joins.
+    ``sets`` are stored rows of :func:`_region_lists`. ``test`` gets pairs (a, b)
+    that the lower bound lets through, for each document those with its nearest
+    pivots first, and returns those that join; without a test all of them do. The
+    result is None if nothing joins.
 
-    The last round makes every document a pivot of all its regions, so it sees
-    every region that two documents have in common.
+    A round has seen all pairs of a region that has no more members than pivots.
+    Documents go on to the next round, with all of their regions, if one of these
+    still holds several classes and, without a test, more members than that.
     """
     first_pivots = 16 if test else 256
-    counts = keep(regions.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1"), "region-sizes")
-    largest = counts.agg(F.max("members")).first()[0] or 0
-    regions = regions.join(counts, "pivot")
+    largest = sets.agg(F.max(F.array_max("regions.members"))).first()[0] or 0
     differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("s0", "s1", "s2", "s3"))
     total = F.col("n_shingles") + F.col("other_n_shingles")
     tested = groups = None
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
 
     def grouped(links: DataFrame) -> DataFrame:
         known = links if groups is None else links.unionByName(groups.toDF("a", "b"))
         return keep(connected_components(known), "groups")
 
-    width = 1
-    while largest > 1:
-        now = regions.withColumn("group", F.col("id"))
+    def in_groups(rows: DataFrame) -> DataFrame:
+        """A row per document and region, with the document's class."""
         if groups is not None:
-            now = regions.join(groups.toDF("id", "found"), "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found")
-        place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
-        pivots = now.where(place * F.col("members") < first_pivots * width).drop("members")
-        pivots = pivots.toDF(*(c if c == "pivot" else f"other_{c}" for c in pivots.columns))
-        near = (now.join(pivots, "pivot").where(F.col("group") != F.col("other_group"))
+            rows = rows.join(groups.toDF("id", "group"), "id", "left")
+        group = F.col("id") if groups is None else F.coalesce("group", "id")
+        return rows.select("id", "n_shingles", "s0", "s1", "s2", "s3", group.alias("group"), F.inline("regions"))
+
+    width, active = 1, sets
+    while largest > 1:
+        pivots = first_pivots * width
+        now = in_groups(active)
+        others = now.where(place * F.col("members") < pivots).drop("members")
+        others = others.toDF(*(c if c == "pivot" else f"other_{c}" for c in others.columns))
+        near = (now.join(others, "pivot").where(F.col("group") != F.col("other_group"))
                 .where(100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
                 .where(differ * (100 + percent) <= total * (100 - percent))
                 .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"))
@@ -202,17 +217,21 @@ def _join_regions(regions: DataFrame, percent: int, test: Callable[[DataFrame],
             nearest = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
             near = near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= width)
         near = keep(near.select("a", "b"), "pairs")
-        if not test:
-            if not near.isEmpty():
-                groups = grouped(near)
-            if first_pivots * width >= largest:
-                break
-        elif not near.isEmpty():
-            groups = grouped(test(near))
-            near = near.union(near.select("b", "a"))
-            tested = near if tested is None else tested.unionByName(near)
-        elif first_pivots * width >= largest:
+        if not near.isEmpty():
+            groups = grouped(test(near) if test else near)
+            if test:
+                near = near.union(near.select("b", "a"))
+                tested = near if tested is None else tested.unionByName(near)
+        elif test and pivots >= largest:
+            break
+        if not test and pivots >= largest:
+            break
+        left = in_groups(active).select("pivot", "id", "group", "members").where(F.lit(True) if test else F.col("members") > pivots)
+        several = left.groupBy("pivot").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("pivot")
+        open_ids = keep(left.join(several, "pivot", "left_semi").select("id").distinct(), "open")
+        if open_ids.isEmpty():
             break
+        active = keep(active.join(open_ids, "id", "left_semi"), "active")
         width *= 8
     return groups
 
@@ -263,7 +282,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "s0", "s1", "s2", "s3"))), "shingle-sets")
     out = known.join(sets.select("digest", "id"), "digest", "left")
     out = out.select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id"))
-    regions = keep(_regions(docs, sets, size, percent), "regions")
+    regions = _regions(docs, sets, size, percent)
     classes = _join_regions(regions, percent)
     if classes is None:
         return out.withColumnRenamed("id", "component_id")
@@ -276,7 +295,9 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     groups = _compare_classes(docs, keep(classes.where("fits").drop("fits"), "small-classes"), size, percent)
     large = classes.where("NOT fits").select(F.col("doc_id").alias("id"))
     if not large.isEmpty():
-        again = _join_regions(keep(regions.join(large, "id"), "large-regions"), percent, lambda pairs: _linked(docs, pairs, size, percent))
+        inner = regions.join(large, "id")
+        inner = _region_lists(inner.select("id", F.inline("regions")).drop("members"), inner.drop("regions"), "id")
+        again = _join_regions(inner, percent, lambda pairs: _linked(docs, pairs, size, percent))
         groups = groups if again is None else groups.unionByName(again)
     return out.join(groups.toDF("id", "found"), "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("found", "id").alias("component_id"))
