@@ -26,10 +26,13 @@ Items = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 FEW_PLACES = 2_000_000
 
 
-def find_paths(docs: DataFrame, items: Items, window: int, anchor: int) -> DataFrame:
+def find_paths(docs: DataFrame, items: Items, window: int, anchor: int, side: int = 0) -> DataFrame:
     """The paths of every text: anchor, path (hashes), doc_id, start and more.
 
-    The path's windows start at the items ``start`` to ``start + more``.
+    The path's windows start at the items ``start`` to ``start + more``. With
+    ``side``, at most half of what a window holds besides its anchor, the hash in
+    ``anchor`` also covers so many items before the anchor, or after it for windows
+    that start later; texts that share an anchor by chance then part here already.
     """
 
     def paths(block: Block) -> pa.RecordBatch | None:
@@ -41,42 +44,73 @@ def find_paths(docs: DataFrame, items: Items, window: int, anchor: int) -> DataF
         keys = short >> np.uint64(place) << np.uint64(place) | np.arange(len(short), dtype=np.uint64)
         named = (window_minima(keys, window - anchor + 1) & np.uint64((1 << place) - 1)).astype(np.int64)
         inside = windows_within(offsets, window, len(named))
+        late = named - np.arange(len(named)) < side
         named[~inside] = -1
-        edge = np.flatnonzero(named[1:] != named[:-1]) + 1
+        edge = np.flatnonzero((named[1:] != named[:-1]) | (late[1:] != late[:-1])) + 1
         first = np.concatenate([[0], edge])
         last = np.concatenate([edge, [len(named)]]) - 1
         real = named[first] >= 0
         first, last = first[real], last[real]
         at = named[first]
+        keys = window_hashes(codes, anchor + side)[np.where(late[first], at, at - side)] if side else short[at]
         whole = window_hashes(codes, window, salt=1)
         path = combine(whole[first], whole[last], (at - first).astype(np.uint64), (last - first).astype(np.uint64))
         text = np.searchsorted(offsets, first, side="right") - 1
         return pa.record_batch({
-            "anchor": signed(short[at]), "path": signed(path), "doc_id": block.column("doc_id").take(pa.array(text)),
+            "anchor": signed(keys), "path": signed(path), "doc_id": block.column("doc_id").take(pa.array(text)),
             "start": (first - offsets[text]).astype(np.int32), "more": (last - first).astype(np.int32)})
 
     return docs.select("doc_id", "text").mapInArrow(map_blocks(paths), "anchor bigint, path bigint, doc_id bigint, start int, more int")
 
 
+def _listed(block: Block, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every window of the paths listed in a block: list entry, text, start and hash."""
+    lists = block.column("paths")
+    flat = lists.flatten()
+    text = np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
+    n = flat.field(2).to_numpy().astype(np.int64) + 1
+    entry = np.repeat(np.arange(len(n)), n)
+    start = flat.field(1).to_numpy()[entry] + np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
+    return entry, text[entry], start, hashes[offsets[text[entry]] + start]
+
+
+def _with_paths(docs: DataFrame, paths: DataFrame) -> DataFrame:
+    return with_lists(docs, paths.select("doc_id", F.struct("anchor", "start", "more").alias("item")), "paths")
+
+
 def window_rows(docs: DataFrame, items: Items, window: int, paths: DataFrame) -> DataFrame:
     """A row for every window of the given stored ``paths``: anchor, window (hash), doc_id and start."""
 
     def rows(block: Block) -> pa.RecordBatch:
         codes, offsets = items(block)
-        hashes = window_hashes(codes, window, salt=1)
-        lists = block.column("paths")
-        flat = lists.flatten()
-        text = np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
-        anchors, start, more = (flat.field(i).to_numpy() for i in range(3))
-        n = more.astype(np.int64) + 1
-        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        own = np.repeat(start, n) + step
-        text = np.repeat(text, n)
-        return pa.record_batch({"anchor": np.repeat(anchors, n), "window": signed(hashes[offsets[text] + own]),
-                                "doc_id": block.column("doc_id").take(pa.array(text)), "start": own.astype(np.int32)})
-
-    return with_lists(docs, paths.select("doc_id", F.struct("anchor", "start", "more").alias("item")), "paths").mapInArrow(
-        map_blocks(rows), "anchor bigint, window bigint, doc_id bigint, start int")
+        entry, text, start, own = _listed(block, window_hashes(codes, window, salt=1), offsets)
+        return pa.record_batch({"anchor": block.column("paths").flatten().field(0).take(pa.array(entry)), "window": signed(own),
+                                "doc_id": block.column("doc_id").take(pa.array(text)), "start": start.astype(np.int32)})
+
+    return _with_paths(docs, paths).mapInArrow(map_blocks(rows), "anchor bigint, window bigint, doc_id bigint, start int")
+
+
+def split_paths(docs: DataFrame, items: Items, window: int, paths: DataFrame, parts: int = 16) -> DataFrame:
+    """The given stored ``paths`` in shorter ones of about ``parts`` windows, with the columns of :func:`find_paths`.
+
+    A path is cut before windows with certain hashes, so where two texts agree in
+    a stretch they also agree in the paths within it.
+    """
+
+    def rows(block: Block) -> pa.RecordBatch:
+        codes, offsets = items(block)
+        entry, text, start, own = _listed(block, window_hashes(codes, window, salt=1), offsets)
+        cut = own % np.uint64(parts) == 0
+        cut[:1] = True
+        cut[1:] |= entry[1:] != entry[:-1]
+        first = np.flatnonzero(cut)
+        last = np.append(first[1:], len(own))[:len(first)] - 1
+        return pa.record_batch({
+            "anchor": block.column("paths").flatten().field(0).take(pa.array(entry[first])),
+            "path": signed(combine(own[first], own[last], (last - first).astype(np.uint64))),
+            "doc_id": block.column("doc_id").take(pa.array(text[first])), "start": start[first].astype(np.int32), "more": (last - first).astype(np.int32)})
+
+    return _with_paths(docs, paths).mapInArrow(map_blocks(rows), "anchor bigint, path bigint, doc_id bigint, start int, more int")
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, name: str, how: str = "inner") -> DataFrame:

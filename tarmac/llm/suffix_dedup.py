@@ -6,7 +6,8 @@ number. The different paths of an anchor go to one task, which builds a suffix
 array over their bytes by two-stage sorting; neighbours in it with a common
 prefix of 200 bytes are repeats. An anchor with very many different paths, as
 around a line that a large part of the corpus has, would not fit one task: its
-windows are counted by hash instead.
+paths are cut into short ones and counted by hash, and single windows are only
+counted where such a short path occurs once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.repeats import covered, find_paths, merge_windows, span_rows, window_rows, with_lists
+from tarmac.llm.repeats import covered, find_paths, merge_windows, span_rows, split_paths, window_rows, with_lists
 from tarmac.llm.store import keep
 from tarmac.llm.suffix_array import share_prefix, suffix_array
 from tarmac.llm.text import Block, byte_codes, map_blocks
@@ -97,26 +98,37 @@ def _repeats_in_arrays(length: int):
     return run
 
 
+def _spans(paths: DataFrame, length: int) -> DataFrame:
+    return paths.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + length).alias("end"))
+
+
 def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """Spans of bytes (doc_id, first, end) made of windows that start more than once in the corpus."""
     docs = docs.where("doc_id IS NOT NULL")
-    paths = find_paths(docs, _bytes, length, ANCHOR_BYTES)
+    paths = find_paths(docs, _bytes, length, ANCHOR_BYTES, (length - ANCHOR_BYTES) // 2)
     shared = keep(paths.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     paths = keep(paths.join(shared, "anchor"), "shared-paths")
     one = F.min(F.struct("doc_id", "start", "more")).alias("one")
     distinct = keep(paths.groupBy("anchor", "path").agg(F.count("*").alias("n"), one).select("anchor", "path", "n", "one.*"), "distinct-paths")
     copied = keep(distinct.where("n > 1").select("anchor", "path"), "copied-paths")
-    whole = paths.join(copied, ["anchor", "path"]).select(
-        "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + length).alias("end"))
+    whole = _spans(paths.join(copied, ["anchor", "path"], "left_semi"), length)
     different = keep(distinct.groupBy("anchor").agg(F.count("*").alias("paths"), F.min("n").alias("least"))
                      .where("paths > 1 AND least = 1").select("anchor", "paths"), "different-anchors")
     different = keep(distinct.join(different, "anchor"), "different-paths")
     few = _pieces(docs, length, different.where(F.col("paths") <= MOST_PATHS))
     sorted_ = (few.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_repeats_in_arrays(length), "doc_id bigint, first int, end int"))
-    many = keep(window_rows(docs, _bytes, length, different.where(F.col("paths") > MOST_PATHS)), "windows")
-    counted = keep(many.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window"), "counted-windows")
-    return whole.unionByName(sorted_).unionByName(merge_windows(many.join(counted, ["anchor", "window"], "left_semi"), length))
+    hot = keep(split_paths(docs, _bytes, length, different.where(F.col("paths") > MOST_PATHS)), "hot-paths")
+    held = keep(hot.groupBy("anchor", "path").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "path"), "held-paths")
+    rest = keep(hot.join(held, ["anchor", "path"], "left_anti"), "single-paths")
+    many = keep(window_rows(docs, _bytes, length, rest), "windows")
+    # A single path may share windows with paths of which there are several: one of each is enough to tell.
+    one = keep(hot.join(held, ["anchor", "path"], "left_semi").groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start", "more")).alias("one"))
+               .select("anchor", "one.*"), "held-samples")
+    counted = keep(many.unionByName(window_rows(docs, _bytes, length, one)).groupBy("anchor", "window").agg(F.count("*").alias("n"))
+                   .where("n > 1").select("anchor", "window"), "counted-windows")
+    return (whole.unionByName(sorted_).unionByName(_spans(hot.join(held, ["anchor", "path"], "left_semi"), length))
+            .unionByName(merge_windows(many.join(counted, ["anchor", "window"], "left_semi"), length)))
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
