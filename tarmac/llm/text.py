@@ -231,9 +231,13 @@ def map_blocks(fn: Callable[[Block], pa.RecordBatch | None], column: str = "text
     """A function for ``DataFrame.mapInArrow`` that applies ``fn`` to each block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = out = None
         for block in blocks(batches, column, size):
             out = fn(block)
             if out is not None:
                 yield out
+        # Workers live on between tasks; Arrow would hold on to the memory of its last batches.
+        del block, out
+        pa.default_memory_pool().release_unused()
 
     return run
