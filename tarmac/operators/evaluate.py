@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.schemas import STATUS_TEXTS
+from tarmac.functions.status import NEGATIVE_DELAY_SIGN, status_expr, status_text_expr
+from tarmac.schemas import SOURCE_ROW, STATUS_TEXTS
 
 
 def _correct():
@@ -144,3 +145,27 @@ def class_balance(flagged: DataFrame, flag: str = "is_train",
         for k in range(n_classes)
     ])
     return wide.select(F.inline(rows))
+
+
+def monthly_outcomes(predictions: DataFrame, flights: DataFrame, delay_sign: int = NEGATIVE_DELAY_SIGN) -> DataFrame:
+    """How published predictions turned out, per month of the flight.
+
+    ``predictions`` are decoded messages: ``key`` (the flight's ``source_row`` as text),
+    ``year``, ``month`` and ``predict``. ``flights`` are the rows known by now. A flight
+    stored several times with different statuses has no clear outcome, and neither has
+    one that is not stored yet: such predictions count as ``unclear`` and not in
+    ``accuracy``, which is NULL for a month without clear outcomes. Repeated messages
+    count each time. Both sides are reduced to a row per flight before they meet.
+    """
+    outcomes = (flights.select(F.col(SOURCE_ROW).cast("string").alias("key"), status_expr(delay_sign).alias("status"))
+                .groupBy("key").agg(F.min("status").alias("status"), F.max("status").alias("other")))
+    clear = outcomes.where("status = other").select("key", "status", status_text_expr("status").alias("outcome"))
+    sent = predictions.groupBy("key", "year", "month", "predict").agg(F.count("*").alias("n"))
+
+    def messages(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    months = sent.join(clear, "key", "left").groupBy("year", "month").agg(
+        F.sum("n").alias("predictions"), messages(F.col("status").isNull()).alias("unclear"),
+        messages(F.col("status") == 0).alias("on_time"), messages(F.col("predict") == F.col("outcome")).alias("correct"))
+    return months.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("predictions") - F.col("unclear")))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.status import status_text_expr
+from tarmac.operators.history import HISTORY_COLUMNS
 from tarmac.operators.prepare import schedule_complete
 from tarmac.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS, SCHEDULE_FIELDS
 from tarmac.storage import path_exists
@@ -66,17 +67,17 @@ def category_indexer() -> StringIndexer:
     )
 
 
-def feature_assembler() -> VectorAssembler:
-    """The nine features in model order; indexes enter as plain numbers."""
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="error")
+def feature_assembler(more: list[str] | None = None) -> VectorAssembler:
+    """The nine features in model order, then ``more``; indexes enter as plain numbers."""
+    return VectorAssembler(inputCols=FEATURE_COLUMNS + (more or []), outputCol="features", handleInvalid="error")
 
 
-def status_pipeline(params: ModelParams = ModelParams(), label: str = "status") -> Pipeline:
+def status_pipeline(params: ModelParams = ModelParams(), label: str = "status", more: list[str] | None = None) -> Pipeline:
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, maxIter=params.max_iter,
         regParam=params.reg, elasticNetParam=params.elastic_net, family=params.family,
     )
-    return Pipeline(stages=[category_indexer(), feature_assembler(), lr])
+    return Pipeline(stages=[category_indexer(), feature_assembler(more), lr])
 
 
 def fit_tree(train: DataFrame, params: TreeParams = TreeParams()) -> PipelineModel:
@@ -100,6 +101,21 @@ def fit_status_model(train: DataFrame, params: ModelParams | TreeParams = ModelP
     return fit_tree(train, params) if isinstance(params, TreeParams) else status_pipeline(params).fit(train)
 
 
+def fit_with_history(train: DataFrame, params: ModelParams = LIGHT_L2) -> PipelineModel:
+    """A status model that also uses the columns of :func:`tarmac.operators.history.with_delay_history`.
+
+    Without earlier flights a share is unknown; the training rows' own share of
+    disrupted flights then stands in. That number is part of the saved pipeline, so
+    rows to score need no preparation beyond their history.
+    """
+    usual = train.agg(F.avg((F.col("status") != 0).cast("double"))).first()[0] or 0.0
+    filled = {c: f"_{c}" for c in HISTORY_COLUMNS if c.endswith("_share")}
+    fill = SQLTransformer(statement="SELECT *, " + ", ".join(f"coalesce({c}, {usual!r}D) AS {name}" for c, name in filled.items()) + " FROM __THIS__")
+    rows = fill.transform(train.select(*SCHEDULE_FIELDS, *HISTORY_COLUMNS, "status"))
+    fitted = status_pipeline(params, more=[filled.get(c, c) for c in HISTORY_COLUMNS]).fit(rows)
+    return PipelineModel([fill, *fitted.stages])
+
+
 def fit_category_indexer(train: DataFrame) -> StringIndexerModel:
     """Only the dictionaries, fitted in one pass over the three columns."""
     return category_indexer().fit(train.select(*CATEGORY_COLUMNS))

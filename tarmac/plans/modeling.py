@@ -21,6 +21,7 @@ from tarmac.functions.messages import decode_messages, encode_messages
 from tarmac.functions.status import LATE_POSITIVE_SIGN, NEGATIVE_DELAY_SIGN
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
+from tarmac.operators.history import HISTORY_COLUMNS, with_delay_history
 from tarmac.operators.profile import null_profile
 from tarmac.operators.prepare import training_table, with_split
 from tarmac.plans.reports import LABELLED_FLIGHTS_SQL, cleaned_flights
@@ -219,6 +220,35 @@ def select_delay_model(spark: SparkSession, root: str, path: str | None = None)
     return select_status_model(cleaned.where("is_train"), path or stable_dir(spark, "selected-status-model", table_path(root, FLIGHT_RECORDS)))
 
 
+# ------------------------------------------------------------------- history
+
+def train_history_model(flights_df: DataFrame, path: str, schedule_model: PipelineModel) -> DataFrame:
+    """Train on the schedule and on recent delays, and compare with a model of the schedule alone.
+
+    Histories are taken over all of ``flights_df``, before rows are cleaned and split.
+    The fit and both evaluations read them from one stored table. The model becomes
+    the current one under ``path``. Returns one row with the split's sizes, the
+    accuracy on test rows, and the log losses there of this model, of
+    ``schedule_model`` and of the training rows' class shares.
+    """
+    spark = flights_df.sparkSession
+    table = work_dir(spark, "flights-with-history")
+    prepared = training_table(with_delay_history(flights_df), LATE_POSITIVE_SIGN, keep=[SOURCE_ROW, *HISTORY_COLUMNS])
+    with_split(prepared).write.parquet(table)
+    rows = spark.read.parquet(table)
+    model = M.fit_with_history(rows.where("is_train"))
+    M.save_model_version(model, path)
+    schedule_loss = schedule_model.transform(rows.where("not is_train")).agg(F.avg(E.surprise(M.status_probability()))).first()[0]
+    return training_report(model.transform(rows), class_detail=True).select(
+        "train_rows", "test_rows", "test_accuracy", "test_log_loss", F.lit(schedule_loss).cast("double").alias("schedule_log_loss"), "baseline_log_loss")
+
+
+def train_with_delay_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Whether recent delays improve on the schedule alone; the model is saved in a place of its own."""
+    schedule_model = obtain_status_model(spark, root, M.LIGHT_L2, LATE_POSITIVE_SIGN)
+    return train_history_model(flights(spark, root), path or stable_dir(spark, "history-status-model", table_path(root, FLIGHT_RECORDS)), schedule_model)
+
+
 # ------------------------------------------------------------- dictionaries
 
 CATEGORY_INDEX_SQL = LABELLED_FLIGHTS_SQL + """

@@ -18,6 +18,7 @@ from tarmac.operators import counts as C
 from tarmac.operators import evaluate as E
 from tarmac.operators import profile as P
 from tarmac.operators import sketches as S
+from tarmac.operators.history import HISTORY_COLUMNS, with_delay_history
 from tarmac.operators.prepare import label_status, training_table, with_split
 from tarmac.schemas import FLIGHT_TABLE_SCHEMA, SCHEDULE_FIELDS, SOURCE_ROW
 from tarmac.sources.tables import flights
@@ -427,3 +428,34 @@ def delay_cause_minutes(spark: SparkSession, root: str) -> DataFrame:
     return (wide.select("uniquecarrier", total.alias("total"), F.inline(F.array(*DELAY_CAUSES)))
             .select("uniquecarrier", "cause", "flights", "minutes",
                     F.try_divide("minutes", F.when(F.col("total") != 0, F.col("total"))).alias("share")))
+
+
+# ------------------------------------------------------------------ history
+
+FLIGHT_DELAY_HISTORY_SQL = LABELLED_FLIGHTS_SQL + """
+, d AS (
+  SELECT *, TRY_CAST(concat(year, '-', month, '-', dayofmonth) AS DATE) AS day FROM l
+  WHERE year IS NOT NULL AND month IS NOT NULL AND dayofmonth IS NOT NULL
+), days AS (SELECT DISTINCT day FROM d WHERE day IS NOT NULL)
+""" + "".join(f"""
+, {group} AS (
+  SELECT days.day, {keys}, sum(n) AS flights, sum(late) / sum(n) AS share
+  FROM (SELECT day, {keys}, count(*) AS n, count(*) FILTER (WHERE late_status <> 0) AS late FROM d GROUP BY ALL) AS past
+  JOIN days ON past.day BETWEEN days.day - 28 AND days.day - 1
+  GROUP BY days.day, {keys}
+)""" for group, keys in (("carrier", "uniquecarrier"), ("airport", "origin"), ("route", "origin, dest"))) + """
+SELECT f.source_row,
+       CAST(coalesce(c.flights, 0) AS BIGINT) AS carrier_flights, c.share AS carrier_disrupted_share,
+       CAST(coalesce(a.flights, 0) AS BIGINT) AS origin_flights, a.share AS origin_disrupted_share,
+       CAST(coalesce(r.flights, 0) AS BIGINT) AS route_flights, r.share AS route_disrupted_share
+FROM (SELECT *, CASE WHEN year IS NOT NULL AND month IS NOT NULL AND dayofmonth IS NOT NULL
+                     THEN TRY_CAST(concat(year, '-', month, '-', dayofmonth) AS DATE) END AS day FROM flight_records) f
+LEFT JOIN carrier c ON c.day = f.day AND c.uniquecarrier = f.uniquecarrier
+LEFT JOIN airport a ON a.day = f.day AND a.origin = f.origin
+LEFT JOIN route r ON r.day = f.day AND r.origin = f.origin AND r.dest = f.dest
+"""
+
+
+def flight_delay_history(spark: SparkSession, root: str) -> DataFrame:
+    """What was known before each flight's day about delays of its carrier, origin and route."""
+    return with_delay_history(_flights(spark, root)).select(SOURCE_ROW, *HISTORY_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.functions.messages import decode_messages
+from tarmac.operators.evaluate import monthly_outcomes
 from tarmac.plans.messaging import _decode_ctes, publish, schedule_messages
 from tarmac.plans.modeling import obtain_status_model
 from tarmac.schemas import PREDICTION_SCHEMA, SCHEDULE_FIELDS
@@ -119,6 +120,11 @@ def score_flight_stream(spark: SparkSession, root: str) -> DataFrame:
     return decode_predictions(spark, sink).select("key", *SCHEDULE_FIELDS, "predict")
 
 
+def track_outcomes(spark: SparkSession, predictions: Topic, flights_df: DataFrame) -> DataFrame:
+    """Per month, how often the predictions published so far were right, by the flights known so far."""
+    return monthly_outcomes(decode_predictions(spark, predictions), flights_df)
+
+
 # ------------------------------------------------------------------ chain
 
 def chain_publish_score_monitor(spark: SparkSession, root: str) -> DataFrame:
@@ -141,5 +147,5 @@ def chain_publish_score_monitor(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "monitor_route_counts", "latest_route_counts_from_changelog", "route_update_log",
     "score_flight_stream", "chain_publish_score_monitor", "score_topic", "run_route_monitor",
-    "run_stream_scoring", "decode_predictions",
+    "run_stream_scoring", "decode_predictions", "track_outcomes",
 ]

@@ -131,3 +131,23 @@ def test_selection_without_validation_rows_takes_the_first(spark, table, scratch
     fit_only = table.where(~keyed_split_expr("source_row", VALIDATION_SEED, VALIDATION_SHARE))
     rows = select_status_model(fit_only, os.path.join(scratch_dir, "m"), {"a": M.TreeParams(1), "b": M.TreeParams(2)}).collect()
     assert [(r.model, r.validation_rows, r.log_loss, r.selected) for r in rows] == [("a", 0, None, True), ("b", 0, None, False)]
+
+
+def test_history_tells_bad_days_of_a_carrier(spark, scratch_dir):
+    from tarmac.plans.modeling import train_history_model
+    from tarmac.operators.history import with_delay_history
+    from tarmac.operators.prepare import training_table
+
+    # Made-up flights: carriers take turns at being late for two months each, which no schedule field tells alone.
+    flights = spark.range(6000).selectExpr(
+        "id AS source_row", "2023 AS year", "CAST(id % 12 + 1 AS INT) AS month", "CAST(id DIV 12 % 28 + 1 AS INT) AS dayofmonth", "900 AS crsdeptime",
+        "1000 AS crsarrtime", "IF(id DIV 336 % 2 = 0, 'AA', 'BB') AS uniquecarrier", "'X' AS origin", "'Y' AS dest", "300 AS distance",
+        "IF((id % 12 DIV 2 + id DIV 336) % 2 = 0, 30.0D, 0.0D) AS arrdelay", "0.0D AS depdelay", "0 AS cancelled", "0 AS diverted")
+    path = os.path.join(scratch_dir, "history")
+    schedule_only = M.fit_status_model(training_table(flights, 1), M.LIGHT_L2)
+    report = train_history_model(flights, path, schedule_only).first()
+    assert report.train_rows + report.test_rows == 6000
+    assert report.test_log_loss < report.schedule_log_loss - 0.1
+    assert report.test_log_loss < report.baseline_log_loss - 0.1
+    # The saved model scores flights without any history, too.
+    assert M.score(M.load_current_model(path), with_delay_history(flights.where("source_row = 0"))).count() == 1
