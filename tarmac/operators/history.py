@@ -49,9 +49,11 @@ def with_delay_history(flights: DataFrame, days: int = HISTORY_DAYS) -> DataFram
     earlier flights. Columns of these names that ``flights`` already has are replaced.
     """
     dated = flights.drop(*HISTORY_COLUMNS).withColumn("_day", flight_day())
-    # One shuffle by origin serves both sums of a route's row.
-    routes = (_daily(dated, "origin", "dest")
-              .select("_origin", "_dest", "_on", *_recent("origin", days, "_origin"), *_recent("route", days, "_origin", "_dest")))
+    daily = _daily(dated, "origin", "dest")
+    # An airport has one row a day here, however many routes start there.
+    airports = (daily.where("_origin IS NOT NULL").groupBy("_origin", "_on").agg(F.sum("_flights").alias("_flights"), F.sum("_disrupted").alias("_disrupted"))
+                .select("_origin", "_on", *_recent("origin", days, "_origin")))
+    routes = daily.select("_origin", "_dest", "_on", *_recent("route", days, "_origin", "_dest")).join(airports, ["_origin", "_on"], "left")
     carriers = (_daily(dated, "uniquecarrier").where("_uniquecarrier IS NOT NULL")
                 .select("_uniquecarrier", F.col("_on").alias("_carrier_on"), *_recent("carrier", days, "_uniquecarrier")))
     found = (dated.join(routes, (F.col("_day") == F.col("_on")) & F.col("origin").eqNullSafe(F.col("_origin")) & F.col("dest").eqNullSafe(F.col("_dest")), "left")
