@@ -236,8 +236,9 @@ def train_history_model(flights_df: DataFrame, path: str, schedule_model: Pipeli
     prepared = training_table(with_delay_history(flights_df), LATE_POSITIVE_SIGN, keep=[SOURCE_ROW, *HISTORY_COLUMNS])
     with_split(prepared).write.parquet(table)
     rows = spark.read.parquet(table)
-    model = M.fit_with_history(rows.where("is_train"))
-    M.save_model_version(model, path)
+    M.save_model_version(M.fit_with_history(rows.where("is_train")), path)
+    # A fitted model of two classes holds its session, which cannot go to the tasks; a loaded one does not.
+    model = M.load_current_model(path)
     schedule_loss = schedule_model.transform(rows.where("not is_train")).agg(F.avg(E.surprise(M.status_probability()))).first()[0]
     return training_report(model.transform(rows), class_detail=True).select(
         "train_rows", "test_rows", "test_accuracy", "test_log_loss", F.lit(schedule_loss).cast("double").alias("schedule_log_loss"), "baseline_log_loss")

@@ -144,8 +144,8 @@ def test_history_tells_bad_days_of_a_carrier(spark, scratch_dir):
         "1000 AS crsarrtime", "IF(id DIV 336 % 2 = 0, 'AA', 'BB') AS uniquecarrier", "'X' AS origin", "'Y' AS dest", "300 AS distance",
         "IF((id % 12 DIV 2 + id DIV 336) % 2 = 0, 30.0D, 0.0D) AS arrdelay", "0.0D AS depdelay", "0 AS cancelled", "0 AS diverted")
     path = os.path.join(scratch_dir, "history")
-    schedule_only = M.fit_status_model(training_table(flights, 1), M.LIGHT_L2)
-    report = train_history_model(flights, path, schedule_only).first()
+    M.save_model(M.fit_status_model(training_table(flights, 1), M.LIGHT_L2), os.path.join(scratch_dir, "schedule"))
+    report = train_history_model(flights, path, M.load_model(os.path.join(scratch_dir, "schedule"))).first()
     assert report.train_rows + report.test_rows == 6000
     assert report.test_log_loss < report.schedule_log_loss - 0.1
     assert report.test_log_loss < report.baseline_log_loss - 0.1
