@@ -35,31 +35,49 @@ WATERMARK_DELAY = "6 hours"
 _KEYS = ["hour", *ROUTE_KEYS]
 _COUNTS = ROUTE_COUNT_COLUMNS[2:]
 _LONG = T.LongType()
-_COUNT_SCHEMA = T.StructType([T.StructField(c, _LONG) for c in ["since", *_COUNTS]])
 #: An update: the hour's start in seconds since 1970 (UTC), the route, and one count so far.
-UPDATE_SCHEMA = T.StructType([T.StructField("hour", _LONG), *(T.StructField(k, T.StringType()) for k in ROUTE_KEYS), *_COUNT_SCHEMA.fields])
+UPDATE_SCHEMA = T.StructType([T.StructField("hour", _LONG), *(T.StructField(k, T.StringType()) for k in ROUTE_KEYS), *(T.StructField(c, _LONG) for c in ["since", *_COUNTS])])
+
+
+#: The counts of an open hour's routes, as one Arrow stream: a task reads and writes its state once per hour, not per route.
+_STATE_SCHEMA = T.StructType([T.StructField("routes", T.BinaryType())])
+
+
+def _sums(rows: pa.Table, keys: list[str], since: str) -> pa.Table:
+    """One row per key; ``since`` says which of its rows names the count."""
+    sums = rows.group_by(keys, use_threads=False).aggregate([("since", since), *((c, "sum") for c in _COUNTS)])
+    return sums.select([*keys, f"since_{since}", *(f"{c}_sum" for c in _COUNTS)]).rename_columns([*keys, "since", *_COUNTS])
 
 
 class _OpenHour(StatefulProcessor):
-    """The count of one route in one hour, kept until the watermark passes the hour's end."""
+    """The counts of all routes in one hour, kept until the watermark passes the hour's end."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.count = handle.getValueState("count", _COUNT_SCHEMA)
+        self.routes = handle.getValueState("routes", _STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows))
-        count = [int(new["since"].min()), *(int(new[c].sum()) for c in _COUNTS)]
-        if self.count.exists():
-            old = self.count.get()
-            count = [old[0], *(a + b for a, b in zip(old[1:], count[1:]))]
+        schema = pa.schema([*((k, pa.string()) for k in ROUTE_KEYS), *((c, pa.int64()) for c in ["since", *_COUNTS])])
+        new = _sums(pa.concat_tables(_sums(pa.Table.from_pandas(r[schema.names], schema, preserve_index=False), ROUTE_KEYS, "min") for r in rows),
+                    ROUTE_KEYS, "min")
+        counts = new
+        if self.routes.exists():
+            old = pa.ipc.open_stream(self.routes.get()[0]).read_all()
+            counts = _sums(pa.concat_tables([old, new]), ROUTE_KEYS, "first")
         elif key[0] is not None:
             self.handle.registerTimer((key[0] + 3600) * 1000)
-        self.count.update(tuple(count))
-        yield pd.DataFrame([[*key, *count]], columns=UPDATE_SCHEMA.names)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, counts.schema) as stream:
+            stream.write_table(counts)
+        self.routes.update((sink.getvalue().to_pybytes(),))
+        changed = set(zip(*(new[k].to_pylist() for k in ROUTE_KEYS)))
+        routes = zip(*(counts[k].to_pylist() for k in ROUTE_KEYS))
+        out = counts.filter(pa.array([route in changed for route in routes])).to_pandas()
+        out.insert(0, "hour", key[0])
+        yield out
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.count.clear()
+        self.routes.clear()
         yield from ()
 
     def close(self) -> None:
@@ -69,9 +87,7 @@ class _OpenHour(StatefulProcessor):
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per hour and route for each Arrow batch."""
     for batch in batches:
-        sums = pa.Table.from_batches([batch]).group_by(_KEYS).aggregate([("since", "min"), *((c, "sum") for c in _COUNTS)])
-        sums = sums.select([*_KEYS, "since_min", *(f"{c}_sum" for c in _COUNTS)]).rename_columns(UPDATE_SCHEMA.names)
-        yield from sums.to_batches()
+        yield from _sums(pa.Table.from_batches([batch]), _KEYS, "min").to_batches()
 
 
 def hourly_updates(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -83,7 +99,7 @@ def hourly_updates(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFra
     # The event time itself is left behind here, so that Spark does not discard late rows.
     rows = decoded.select(hour.alias("hour"), *ROUTE_KEYS, since.alias("since"),
                           *(c.cast("bigint").alias(name) for c, name in zip(counts, _COUNTS)))
-    return (rows.mapInArrow(_add_up, UPDATE_SCHEMA).groupBy(*_KEYS)
+    return (rows.mapInArrow(_add_up, UPDATE_SCHEMA).groupBy("hour")
             .transformWithStateInPandas(_OpenHour(), UPDATE_SCHEMA, outputMode="Update", timeMode="EventTime"))
 
 

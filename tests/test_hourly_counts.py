@@ -61,6 +61,17 @@ def test_any_order_of_arrival_gives_the_same_totals(spark, scratch_dir, order):
     assert kept < len(got) / 2
 
 
+def test_state_has_a_row_per_hour_however_many_routes(spark, scratch_dir):
+    source, sink, checkpoint = (os.path.join(scratch_dir, name) for name in ("source", "sink", "checkpoint"))
+    rows = [(None, json.dumps({"origin": f"A{i % 20}", "dest": f"B{i % 7}"}).encode(), "p", 0, i, START + timedelta(minutes=i)) for i in range(280)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(source)
+    query = start_hourly_monitor(spark, FileTopic(source), FileTopic(sink), checkpoint, "9 hours", state_partitions=2)
+    query.awaitTermination()
+    assert latest_hourly_counts(spark, FileTopic(sink)).count() == 280
+    states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert states <= 5 * 3  # each hour has its counts and its timer, which is stored twice
+
+
 def test_one_batch_equals_the_sql_statement(spark, sf0001):
     from oracle import assert_same
 
