@@ -169,6 +169,17 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def stars(pairs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same documents as ``pairs``.
+
+    All partners of a document are linked to the smallest of them. In a group of
+    near copies many documents have the same partners, so a link for each
+    document stays of a pair for each document and partner.
+    """
+    low = F.min("b").over(Window.partitionBy("a"))
+    return pairs.select(F.explode(F.array("a", "b")).alias("a"), low.alias("b")).distinct()
+
+
 def _join_regions(sets: DataFrame, percent: int, test: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Classes (node, component) of documents that meet in a region and pass ``test``.
 
@@ -218,7 +229,7 @@ def _join_regions(sets: DataFrame, percent: int, test: Callable[[DataFrame], Dat
             near = near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= width)
         near = keep(near.select("a", "b"), "pairs")
         if not near.isEmpty():
-            groups = grouped(test(near) if test else near)
+            groups = grouped(test(near) if test else stars(near))
             if test:
                 near = near.union(near.select("b", "a"))
                 tested = near if tested is None else tested.unionByName(near)

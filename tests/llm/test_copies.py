@@ -11,7 +11,7 @@ import pytest
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.exact_dedup import RadixTrie, drop_copies, mark_copies, normalise
-from tarmac.llm.jaccard_join import drop_similar, link_similar
+from tarmac.llm.jaccard_join import drop_similar, link_similar, stars
 from tarmac.llm.substring_dedup import drop_passages
 from tarmac.llm.suffix_array import suffix_array
 from tarmac.llm.suffix_dedup import drop_repeated_strings
@@ -150,6 +150,14 @@ def test_repeated_rows_stay_once(documents, operator):
     assert sorted(r["doc_id"] for r in twice.collect()) == once and len(set(once)) == len(once)
 
 
+def test_stars_connect_a_group_with_few_links(spark):
+    pairs = [(a, b) for a in range(100, 300) for b in range(40)] + [(a, a + 1) for a in range(1000, 1009)] + [(50, 7), (299, 1005)]
+    pairs = spark.createDataFrame(pairs, "a bigint, b bigint")
+    links = stars(pairs)
+    assert links.count() < 300
+    assert sorted(connected_components(links).collect()) == sorted(connected_components(pairs).collect())
+
+
 @pytest.mark.parametrize("operator", [mark_copies, drop_copies, link_similar, drop_similar, drop_passages, drop_repeated_strings])
 def test_empty_tables_give_empty_results(no_documents, operator):
     assert operator(no_documents).count() == 0
