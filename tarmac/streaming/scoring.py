@@ -53,16 +53,16 @@ def prediction_messages(scored: DataFrame) -> DataFrame:
 
 
 def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, sink: Topic, rejects: str, checkpoint: str) -> None:
-    """One micro-batch: decode once (persisted), write predictions and rejects."""
-    decoded = decode_schedule_messages(batch).persist()
-    try:
-        accepted, rejected = split_messages(decoded)
-        write_topic_batch(prediction_messages(score_messages(model, accepted)), sink, batch_id, checkpoint)
-        write_batch_once(rejected.select(*[c for c in _TOPIC_COLUMNS if c in rejected.columns], "key",
-                                         F.col("raw_value").alias("value")),
-                         batch_folder(rejects, checkpoint, batch_id))
-    finally:
-        decoded.unpersist()
+    """One micro-batch: write predictions and rejects.
+
+    Each of the two writes decodes the messages as it reads them. Decoded messages are
+    several times larger than stored ones, so tasks do not hold them between the writes.
+    """
+    accepted, rejected = split_messages(decode_schedule_messages(batch))
+    write_topic_batch(prediction_messages(score_messages(model, accepted)), sink, batch_id, checkpoint)
+    write_batch_once(rejected.select(*[c for c in _TOPIC_COLUMNS if c in rejected.columns], "key",
+                                     F.col("raw_value").alias("value")),
+                     batch_folder(rejects, checkpoint, batch_id))
 
 
 def start_stream_scoring(spark: SparkSession, model: PipelineModel, source: Topic, sink: Topic,

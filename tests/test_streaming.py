@@ -71,3 +71,19 @@ def test_stream_scoring_keys_rejects_and_restart(spark, scratch_dir):
     # A restart on the same checkpoint finds nothing new and writes nothing more.
     start_stream_scoring(spark, model, FileTopic(source), sink, rejects, ckpt).awaitTermination()
     assert read_topic(spark, sink).count() == len(good)
+
+
+def test_scoring_holds_no_decoded_messages_between_writes(spark, scratch_dir, monkeypatch):
+    from test_model import COLS, _rows
+    from tarmac.operators import model as M
+    from tarmac.plans.messaging import schedule_messages
+    from tarmac.streaming.scoring import score_batch
+
+    table = spark.createDataFrame(_rows(200), COLS)
+    model = M.fit_status_model(table, M.LIGHT_L2)
+    held = []
+    monkeypatch.setattr(type(table), "persist", lambda df, *level: held.append(df) or df)
+    sink = FileTopic(os.path.join(scratch_dir, "predictions"))
+    score_batch(model, schedule_messages(table), 0, sink, os.path.join(scratch_dir, "rejects"), os.path.join(scratch_dir, "ck"))
+    assert read_topic(spark, sink).count() == table.count()
+    assert not held
