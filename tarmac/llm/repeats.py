@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.store import FEW_ROWS, join_few, keep
+from tarmac.llm.store import FEW_ROWS, keep
 from tarmac.llm.text import Block, combine, map_blocks, signed, window_hashes, window_minima, windows_within
 
 #: Codes of a block's items, and the offsets of each text's items.
@@ -24,6 +24,8 @@ Items = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 #: List entries up to which documents' lists of places are sent to every executor.
 FEW_PLACES = 2_000_000
+#: Cells of 64 bits that mark which documents may have a list.
+MARKED_CELLS = 1 << 20
 
 
 def find_paths(docs: DataFrame, items: Items, window: int, anchor: int, side: int = 0) -> DataFrame:
@@ -113,11 +115,53 @@ def split_paths(docs: DataFrame, items: Items, window: int, paths: DataFrame, pa
     return _with_paths(docs, paths).mapInArrow(map_blocks(rows), "anchor bigint, path bigint, doc_id bigint, start int, more int")
 
 
-def with_lists(docs: DataFrame, rows: DataFrame, name: str, how: str = "inner") -> DataFrame:
-    """``docs`` with the list of each document's ``item`` values as column ``name``."""
-    lists = keep(rows.groupBy("doc_id").agg(F.collect_list("item").alias(name)), name)
-    places = lists.agg(F.sum(F.size(name))).first()[0] or 0
-    return join_few(docs.select("doc_id", "text"), lists, "doc_id", how, FEW_ROWS if places <= FEW_PLACES else 0)
+def _join_lists(docs: DataFrame, lists: DataFrame, name: str, how: str) -> DataFrame:
+    """``docs`` with column ``name`` of the stored ``lists``, which have a row per document.
+
+    Lists that are too many for every executor are met by shuffling, and then only
+    documents that may have one move. A table of marked cells tells these from the rest.
+    """
+    docs = docs.select("doc_id", "text")
+    rows, places = lists.agg(F.count("*"), F.coalesce(F.sum(F.size(name)), F.lit(0))).first()
+    if rows <= FEW_ROWS and places <= FEW_PLACES:
+        return docs.join(F.broadcast(lists), "doc_id", how)
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MARKED_CELLS)).alias("spot")
+    cell, bit = F.shiftright("spot", 6).alias("cell"), F.expr("shiftleft(1L, CAST(spot & 63 AS INT))")
+    marks = keep(lists.select(spot).groupBy(cell).agg(F.bit_or(bit).alias("marks")), "marked-cells")
+    marked = docs.select("*", spot).select("*", cell).join(F.broadcast(marks), "cell", "left")
+    listed = F.coalesce(F.col("marks").bitwiseAND(bit) != 0, F.lit(False))
+    met = marked.where(listed).select(docs.columns).join(lists, "doc_id", how)
+    if how == "inner":
+        return met
+    return met.unionByName(marked.where(~listed).select(*docs.columns, F.lit(None).cast(lists.schema[name].dataType).alias(name)))
+
+
+def with_lists(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The ``docs`` that have ``item`` values in ``rows``, with the list of these as column ``name``."""
+    return _join_lists(docs, keep(rows.groupBy("doc_id").agg(F.collect_list("item").alias(name)), name), name, "inner")
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """All ``docs`` with the list of their ``spans`` (doc_id, first, end); spans that touch are joined."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["spans"]
+            flat = lists.flatten()
+            # Places of different documents are too far apart to touch.
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) << 32
+            first, end = row + flat.field(0).to_numpy(), row + flat.field(1).to_numpy()
+            order = np.argsort(first)
+            first, end = first[order], np.maximum.accumulate(end[order])
+            new = np.flatnonzero(np.concatenate([[True], first[1:] > end[:-1]])[:len(first)])
+            first, end = first[new], end[np.append(new[1:], len(end))[:len(new)] - 1]
+            joined = pa.StructArray.from_arrays([(x & 0xFFFFFFFF).astype(np.int32) for x in (first, end)], ["first", "end"])
+            offsets = np.searchsorted(first >> 32, np.arange(len(lists) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, joined)], ["doc_id", "spans"])
+
+    lists = (spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+             .mapInArrow(merge, "doc_id bigint, spans array<struct<first: int, end: int>>"))
+    return _join_lists(docs, keep(lists, "spans"), "spans", "left")
 
 
 def span_rows(doc_ids: pa.Array, group: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.repeats import covered, find_paths, merge_windows, window_rows, with_lists
+from tarmac.llm.repeats import covered, find_paths, merge_windows, window_rows, with_spans
 from tarmac.llm.store import keep
 from tarmac.llm.text import Block, map_blocks, words
 from tarmac.sources.tables import read_table
@@ -71,8 +71,7 @@ def drop_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.record_batch({"doc_id": block.column("doc_id"), "n_words": counts, "n_removed": removed.astype(np.int64),
                                 "text": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    spans = repeated_passages(docs, length).select("doc_id", F.struct("first", "end").alias("item"))
-    return with_lists(docs.where("doc_id IS NOT NULL"), spans, "spans", "left").mapInArrow(
+    return with_spans(docs.where("doc_id IS NOT NULL"), repeated_passages(docs, length)).mapInArrow(
         map_blocks(cut), "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 

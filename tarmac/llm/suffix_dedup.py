@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.repeats import covered, find_paths, merge_windows, span_rows, split_paths, window_rows, with_lists
+from tarmac.llm.repeats import covered, find_paths, merge_windows, span_rows, split_paths, window_rows, with_lists, with_spans
 from tarmac.llm.store import keep
 from tarmac.llm.suffix_array import share_prefix, suffix_array
 from tarmac.llm.text import Block, byte_codes, map_blocks
@@ -102,19 +102,28 @@ def _spans(paths: DataFrame, length: int) -> DataFrame:
     return paths.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + length).alias("end"))
 
 
+def _shared_paths(paths: DataFrame) -> DataFrame:
+    """The paths that may hold repeats, with ``n``, how often a path occurs, in one shuffle.
+
+    Where an anchor has different ``paths`` and one of them occurs once, the first
+    occurrence of each names its ``anchor``; elsewhere that is null.
+    """
+    same_anchor, same_path = Window.partitionBy("anchor"), Window.partitionBy("anchor", "path")
+    found = paths.withColumn("paths", F.count("*").over(same_anchor)).where("paths > 1")
+    found = found.select("anchor", "doc_id", "start", "more", F.count("*").over(same_path).alias("n"),
+                         (F.row_number().over(same_path.orderBy("doc_id", "start")) == 1).alias("leads"))
+    found = found.select("*", F.count_if("leads").over(same_anchor).alias("paths"), F.min("n").over(same_anchor).alias("least"))
+    compared = F.col("leads") & (F.col("paths") > 1) & (F.col("least") == 1)
+    return found.select(F.when(compared, F.col("anchor")).alias("anchor"), "doc_id", "start", "more", "n", "paths")
+
+
 def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """Spans of bytes (doc_id, first, end) made of windows that start more than once in the corpus."""
     docs = docs.where("doc_id IS NOT NULL")
     paths = find_paths(docs, _bytes, length, ANCHOR_BYTES, (length - ANCHOR_BYTES) // 2)
-    shared = keep(paths.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    paths = keep(paths.join(shared, "anchor"), "shared-paths")
-    one = F.min(F.struct("doc_id", "start", "more")).alias("one")
-    distinct = keep(paths.groupBy("anchor", "path").agg(F.count("*").alias("n"), one).select("anchor", "path", "n", "one.*"), "distinct-paths")
-    copied = keep(distinct.where("n > 1").select("anchor", "path"), "copied-paths")
-    whole = _spans(paths.join(copied, ["anchor", "path"], "left_semi"), length)
-    different = keep(distinct.groupBy("anchor").agg(F.count("*").alias("paths"), F.min("n").alias("least"))
-                     .where("paths > 1 AND least = 1").select("anchor", "paths"), "different-anchors")
-    different = keep(distinct.join(different, "anchor"), "different-paths")
+    shared = keep(_shared_paths(paths), "shared-paths")
+    whole = _spans(shared.where("n > 1"), length)
+    different = shared.where("anchor IS NOT NULL")
     few = _pieces(docs, length, different.where(F.col("paths") <= MOST_PATHS))
     sorted_ = (few.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_repeats_in_arrays(length), "doc_id bigint, first int, end int"))
@@ -157,8 +166,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         return pa.record_batch({"doc_id": block.column("doc_id"), "n_bytes": counts, "n_removed": np.diff(totals),
                                 "n_spans": np.diff(spans), "kept": kept.cast(pa.binary())})
 
-    spans = repeated_strings(docs, length).select("doc_id", F.struct("first", "end").alias("item"))
-    return with_lists(docs.where("doc_id IS NOT NULL"), spans, "spans", "left").mapInArrow(
+    return with_spans(docs.where("doc_id IS NOT NULL"), repeated_strings(docs, length)).mapInArrow(
         map_blocks(cut), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

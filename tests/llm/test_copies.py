@@ -12,9 +12,10 @@ import pytest
 from tarmac.llm.components import connected_components
 from tarmac.llm.exact_dedup import RadixTrie, drop_copies, mark_copies, normalise
 from tarmac.llm.jaccard_join import drop_similar, link_similar, stars
+from tarmac.llm.repeats import with_lists, with_spans
 from tarmac.llm.substring_dedup import drop_passages
 from tarmac.llm.suffix_array import suffix_array
-from tarmac.llm.suffix_dedup import drop_repeated_strings
+from tarmac.llm.suffix_dedup import _shared_paths, drop_repeated_strings
 
 
 def rows(df, key="doc_id"):
@@ -142,6 +143,28 @@ def test_repeated_strings(documents, texts, monkeypatch, most_paths):
         assert bytes(r["kept"]) == bytes(b for b, g in zip(t, gone) if not g)
 
 
+def test_paths_move_once_to_meet_at_their_anchors(spark):
+    paths = spark.createDataFrame([(1, 10, 1, 0, 5), (1, 10, 2, 7, 5), (1, 11, 3, 0, 2), (2, 20, 4, 0, 1), (3, 30, 5, 0, 1), (3, 30, 5, 9, 1)],
+                                  "anchor bigint, path bigint, doc_id bigint, start int, more int")
+    found = _shared_paths(paths)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["doc_id"], r["start"], r["n"], r["anchor"]) for r in found.collect()) == [
+        (1, 0, 2, 1), (2, 7, 2, None), (3, 0, 1, 1), (5, 0, 2, None), (5, 9, 2, None)]
+
+
+@pytest.mark.parametrize("few, cells", [(1_000_000, 1), (0, 1), (0, 1 << 20)])
+def test_documents_meet_their_spans(spark, monkeypatch, few, cells):
+    monkeypatch.setattr("tarmac.llm.repeats.FEW_ROWS", few)
+    monkeypatch.setattr("tarmac.llm.repeats.MARKED_CELLS", cells)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(-100, 100)], "doc_id bigint, text string")
+    spans = [(i, first, first + 10) for i in range(-100, 100, 3) for first in (40, 5, 15, 0)]
+    found = rows(with_spans(docs, spark.createDataFrame(spans, "doc_id bigint, first int, end int")))
+    assert {i: (r["text"], r["spans"]) for i, r in found.items()} == {
+        i: (f"text {i}", [(0, 25), (40, 50)] if (i + 100) % 3 == 0 else None) for i in range(-100, 100)}
+    items = spark.createDataFrame([(i, i) for i in range(-100, 100, 3)], "doc_id bigint, item int")
+    assert {i: r["own"] for i, r in rows(with_lists(docs, items, "own")).items()} == {i: [i] for i in range(-100, 100, 3)}
+
+
 @pytest.mark.parametrize("operator", [drop_copies, drop_similar])
 def test_repeated_rows_stay_once(documents, operator):
     once = sorted(r["doc_id"] for r in operator(documents).collect())
